@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from countwise.functions import text as tx
 from countwise.functions.timefn import hour_of
 from countwise.operators.basic import one_per_key, top_k
-from countwise.operators.ordered import carry_forward, chunk_of, running_totals
+from countwise.operators.ordered import carry_forward, chunk_of, gap_sessions, running_totals
 from countwise.operators.sinks import write_table
 from countwise.session import run_dir
 from countwise.sources.tables import read_table
@@ -518,6 +518,66 @@ def file_body_counts(files: DataFrame) -> DataFrame:
 
 TEXT_FILE_WORD_COUNT_SQL = f"""
 SELECT file_id, path, len(a)::BIGINT AS n_lines,
-       coalesce(list_sum(list_transform(a, s -> {_tok('s')})), 0)::BIGINT AS n_words
+       coalesce(list_sum(list_transform(a, lambda s: {_tok('s')})), 0)::BIGINT AS n_words
 FROM (SELECT file_id, path, {_LINES_OF_BODY_SQL} AS a FROM text_files)
 """
+
+
+def count_text_folder(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per-file lines and tokens of files read whole from a folder, keyed through ``manifest``.
+
+    ``files`` has ``(path, body)``; ``manifest`` maps ``path`` to ``file_id``.
+    Files of the manifest that were not read count as empty.
+    """
+    counted = file_body_counts(files.withColumn("file_id", F.lit(None).cast("bigint")))
+    return (manifest.select("file_id", "path")
+            .join(counted.select("path", "n_lines", "n_words"), "path", "left")
+            .select("file_id", "path", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
+                    F.coalesce("n_words", F.lit(0)).cast("bigint").alias("n_words")))
+
+
+def run_text_file_word_count(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
+    """Count a folder of raw text files (read whole, explicit schema) and write per-file totals."""
+    from countwise.sources.textfiles import read_text_folder
+    result = count_text_folder(read_text_folder(spark, folder), manifest)
+    return write_table(result, f"{run_dir(spark, 'text_file_word_count')}/file_totals")
+
+
+# ------------------------------------------------------------------ load sessions
+
+def idle_flush(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per file, load sessions closed by ``gap_minutes`` without new lines, with session and cumulative tokens.
+
+    Sessions are on event time (``loaded_at``), so a late line joins the session
+    its time falls in, as an event-time session window of a stream would.
+    """
+    per_line = one_per_key(lines, LINE_KEY, "loaded_at", tx.tokens("line").alias("n_words"))
+    sessions = gap_sessions(per_line, partition_by=["file_id"], time_col="loaded_at",
+                            tie_col="line_no", gap_seconds=gap_minutes * 60)
+    per_session = sessions.groupBy("file_id", "session_start").agg(
+        F.sum("n_words").alias("n_words"), F.max("loaded_at").alias("_last"))
+    out = running_totals(per_session, partition_by=["file_id"],
+                         levels=[(chunk_of(F.unix_micros("session_start"), 86_400_000_000), True)],
+                         order=[F.col("session_start")], sums=["n_words"])
+    return out.select(
+        "file_id", "session_start",
+        (F.col("_last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
+        F.col("n_words").cast("bigint").alias("n_words"),
+        F.col("n_words_running").cast("bigint").alias("cumulative_words"))
+
+
+IDLE_FLUSH_SQL = f"""
+WITH a AS (SELECT file_id, line_no, loaded_at, ({_tok('line')}) AS n_words FROM {DISTINCT_LINES_SQL}),
+p AS (SELECT *, lag(loaded_at) OVER (PARTITION BY file_id ORDER BY loaded_at, line_no) AS prev FROM a),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR loaded_at - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY file_id ORDER BY loaded_at, line_no) AS sid FROM p),
+g AS (SELECT file_id, sid, min(loaded_at) AS session_start, max(loaded_at) + INTERVAL 30 MINUTE AS session_end,
+             sum(n_words) AS n_words FROM s GROUP BY file_id, sid)
+SELECT file_id, session_start, session_end, n_words::BIGINT AS n_words,
+       (sum(n_words) OVER (PARTITION BY file_id ORDER BY session_start))::BIGINT AS cumulative_words
+FROM g
+"""
+
+
+def run_idle_flush(spark: SparkSession, tables: str) -> DataFrame:
+    return idle_flush(read_table(spark, tables, "text_lines"))
