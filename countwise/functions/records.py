@@ -9,7 +9,7 @@ JVM and never throw on bad input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT_MIN, INT_MAX = -(1 << 31), (1 << 31) - 1
@@ -81,12 +81,76 @@ def _field_errors(value: Column, fields: list[tuple[str, str, bool]]) -> Column:
     return err
 
 
+GUITAR_FIELDS = [("make", "string", True), ("model", "string", True), ("quantity", "int", False)]
+PLAYER_FIELDS = [("nickname", "string", True), ("characterClass", "string", True), ("level", "int", True)]
+
+
+def parse_members(df: DataFrame, body: str, fields: list[tuple[str, str, bool]], prefix: str) -> DataFrame:
+    """Adds ``<prefix>v`` (the parsed body) and ``<prefix><name>`` for each member, each parsed once.
+
+    Separate projections keep the optimizer from inlining the JSON parse into
+    every place a member is read.
+    """
+    parsed = df.withColumn(f"{prefix}v", parse_json_value(body))
+    return parsed.withColumns({f"{prefix}{name}": member(F.col(f"{prefix}v"), name)
+                               for name, _, _ in fields})
+
+
+def _record_error(body: str, fields, prefix: str) -> Column:
+    v = F.col(f"{prefix}v")
+    err = (F.when(F.col(body).isNull(), F.lit("missing body"))
+           .when(v.isNull(), F.lit("malformed JSON"))
+           .when(~is_json_object(v), F.lit("not a JSON object")))
+    for name, kind, required in fields:
+        m = F.col(f"{prefix}{name}")
+        check = {"string": is_json_string, "int": is_json_int32}[kind](m)
+        if required:
+            err = err.when(m.isNull(), F.lit(f"missing {name}"))
+        err = err.when(m.isNotNull() & ~check, F.lit(f"{name} is not a JSON {kind}"))
+    return err
+
+
+def with_guitar(df: DataFrame, body: str, out: str) -> DataFrame:
+    """Adds struct ``out`` = ``(valid, make, model, quantity, error)`` decoded from column ``body``.
+
+    A guitar body is one JSON object with string ``make`` and ``model`` and an
+    optional integer ``quantity`` that fits INT (0 when missing).
+    """
+    p = f"_{out}_"
+    staged = parse_members(df, body, GUITAR_FIELDS, p)
+    staged = staged.withColumn(f"{p}err", _record_error(body, GUITAR_FIELDS, p))
+    ok = F.col(f"{p}err").isNull()
+    return staged.withColumn(out, F.struct(
+        ok.alias("valid"),
+        F.when(ok, as_string(F.col(f"{p}make"))).alias("make"),
+        F.when(ok, as_string(F.col(f"{p}model"))).alias("model"),
+        F.when(ok, F.coalesce(as_long(F.col(f"{p}quantity")), F.lit(0).cast("bigint"))).alias("quantity"),
+        F.col(f"{p}err").alias("error"))).drop(*[c for c in staged.columns if c.startswith(p)])
+
+
+def with_player(df: DataFrame, body: str, out: str) -> DataFrame:
+    """Adds struct ``out`` = ``(valid, nickname, character_class, level, error)`` decoded from column ``body``.
+
+    A player body is one JSON object with string ``nickname`` and
+    ``characterClass`` and an integer ``level`` that fits INT.
+    """
+    p = f"_{out}_"
+    staged = parse_members(df, body, PLAYER_FIELDS, p)
+    staged = staged.withColumn(f"{p}err", _record_error(body, PLAYER_FIELDS, p))
+    ok = F.col(f"{p}err").isNull()
+    return staged.withColumn(out, F.struct(
+        ok.alias("valid"),
+        F.when(ok, as_string(F.col(f"{p}nickname"))).alias("nickname"),
+        F.when(ok, as_string(F.col(f"{p}characterClass"))).alias("character_class"),
+        F.when(ok, as_long(F.col(f"{p}level")).cast("int")).alias("level"),
+        F.col(f"{p}err").alias("error"))).drop(*[c for c in staged.columns if c.startswith(p)])
+
+
 def decode_guitar(body: Column | str) -> Column:
-    """Struct ``(valid, make, model, quantity, error)`` for a guitar body; a missing quantity is 0."""
+    """Single-expression form of :func:`with_guitar`, for ad-hoc use on small inputs."""
     v = parse_json_value(body)
     err = F.when(_c(body).isNull(), F.lit("missing body")).otherwise(
-        _field_errors(v, [("make", "string", True), ("model", "string", True),
-                          ("quantity", "int", False)]))
+        _field_errors(v, GUITAR_FIELDS))
     ok = err.isNull()
     return F.struct(
         ok.alias("valid"),
@@ -96,21 +160,6 @@ def decode_guitar(body: Column | str) -> Column:
         err.alias("error"))
 
 
-def decode_player(body: Column | str) -> Column:
-    """Struct ``(valid, nickname, character_class, level, error)`` for a player body."""
-    v = parse_json_value(body)
-    err = F.when(_c(body).isNull(), F.lit("missing body")).otherwise(
-        _field_errors(v, [("nickname", "string", True), ("characterClass", "string", True),
-                          ("level", "int", True)]))
-    ok = err.isNull()
-    return F.struct(
-        ok.alias("valid"),
-        F.when(ok, as_string(member(v, "nickname"))).alias("nickname"),
-        F.when(ok, as_string(member(v, "characterClass"))).alias("character_class"),
-        F.when(ok, as_long(member(v, "level")).cast("int")).alias("level"),
-        err.alias("error"))
-
-
 def guitar_json(make: Column | str, model: Column | str, quantity: Column | str) -> Column:
     """Compact ``{"make":..,"model":..,"quantity":..}``."""
     return F.to_json(F.struct(_c(make).alias("make"), _c(model).alias("model"),
@@ -149,14 +198,19 @@ def _params(query: Column) -> Column:
     return F.transform(pieces, pair)
 
 
-def has_param(query: Column | str, name: str) -> Column:
-    q = _c(query)
-    return F.coalesce(F.exists(_params(q), lambda kv: kv["k"] == name), F.lit(False))
+def query_params(query: Column | str) -> Column:
+    """The query as an array of decoded ``(k, v)`` pairs; compute it once and pass it to :func:`param`."""
+    return _params(_c(query))
+
+
+def has_param(params: Column | str, name: str) -> Column:
+    """Whether the decoded pairs ``params`` (see :func:`query_params`) hold ``name``."""
+    return F.coalesce(F.exists(_c(params), lambda kv: kv["k"] == name), F.lit(False))
 
 
-def param(query: Column | str, name: str) -> Column:
-    """Decoded value of the first ``name`` parameter; NULL when absent or undecodable."""
-    matches = F.filter(_params(_c(query)), lambda kv: kv["k"] == name)
+def param(params: Column | str, name: str) -> Column:
+    """Decoded value of the first ``name`` pair in ``params``; NULL when absent or undecodable."""
+    matches = F.filter(_c(params), lambda kv: kv["k"] == name)
     return F.get(matches, 0)["v"]
 
 

@@ -108,15 +108,20 @@ def stock_by_make(inventory: DataFrame) -> DataFrame:
         F.count_if(q > 0).alias("n_in_stock"), F.count_if(q == 0).alias("n_out_of_stock"))
 
 
-def _inputs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, tables, "guitars"), guitar_commands(read_table(spark, tables, "http_requests"))
+def routed_log(spark: SparkSession, tables: str, job: str) -> DataFrame:
+    """Route the request log once and keep it as a table of this run, so every branch of a replay reads it."""
+    commands = guitar_commands(read_table(spark, tables, "http_requests"))
+    return write_table(commands, f"{run_dir(spark, job)}/routed")
+
+
+def _inputs(spark: SparkSession, tables: str, job: str = "guitar_replay") -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables, "guitars"), routed_log(spark, tables, job)
 
 
 def run_guitar_inventory_replay(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the log and write the next snapshot as a new version next to the quarantined requests."""
     guitars, commands = _inputs(spark, tables)
     out = run_dir(spark, "guitar_inventory_replay")
-    commands = write_table(commands, f"{out}/routed")
     write_table(commands.filter(F.col("status") != 200), f"{out}/quarantine")
     write_version(guitars, f"{out}/inventory", 0)
     previous = read_latest(spark, f"{out}/inventory", GUITARS)

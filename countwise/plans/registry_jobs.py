@@ -90,15 +90,20 @@ def top_players_by_level(registry: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("rank", *PLAYER_COLS)
 
 
-def _inputs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, tables, "players"), player_commands(read_table(spark, tables, "http_requests"))
+def routed_log(spark: SparkSession, tables: str, job: str) -> DataFrame:
+    """Route the request log once and keep it as a table of this run, so every branch of a replay reads it."""
+    commands = player_commands(read_table(spark, tables, "http_requests"))
+    return write_table(commands, f"{run_dir(spark, job)}/routed")
+
+
+def _inputs(spark: SparkSession, tables: str, job: str = "player_replay") -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables, "players"), routed_log(spark, tables, job)
 
 
 def run_player_registry_replay(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the log and write the next registry as a new version next to the quarantined requests."""
     players, commands = _inputs(spark, tables)
     out = run_dir(spark, "player_registry_replay")
-    commands = write_table(commands, f"{out}/routed")
     write_table(commands.filter(F.col("status") != 200), f"{out}/quarantine")
     write_version(players, f"{out}/registry", 0)
     previous = read_latest(spark, f"{out}/registry", PLAYERS)

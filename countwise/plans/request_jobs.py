@@ -32,21 +32,28 @@ def requests_of(log: DataFrame, host: str) -> DataFrame:
                        "received_at", "method", "uri", "body")
 
 
+def _parsed_uri(r: DataFrame) -> DataFrame:
+    """Adds ``_path``, ``_query`` and the decoded query pairs ``_params``, each computed once."""
+    staged = r.withColumns({"_path": rc.uri_path(F.col("uri")),
+                            "_query": F.coalesce(rc.uri_query(F.col("uri")), F.lit(""))})
+    return staged.withColumn("_params", rc.query_params("_query"))
+
+
 def guitar_commands(log: DataFrame) -> DataFrame:
     """Inventory requests as commands with an HTTP status (200 accepted, 400 malformed, 404 no route)."""
-    r = requests_of(log, GUITAR_HOST)
-    path, query = rc.uri_path(F.col("uri")), F.coalesce(rc.uri_query(F.col("uri")), F.lit(""))
-    method = F.col("method")
+    r = _parsed_uri(requests_of(log, GUITAR_HOST))
+    path, query, params, method = F.col("_path"), F.col("_query"), F.col("_params"), F.col("method")
     inventory, root = path == "/api/guitar/inventory", path == "/api/guitar"
-    id_v = rc.integer_text(rc.param(query, "id"))
-    qty_v = rc.integer_text(rc.param(query, "quantity"))
-    stock = F.lower(rc.param(query, "inStock"))
-    body = rc.decode_guitar("body")
     command = (F.when((method == "POST") & inventory, F.lit("add_quantity"))
                .when((method == "GET") & inventory, F.lit("stock_filter"))
                .when((method == "GET") & root & (query == ""), F.lit("list_guitars"))
-               .when((method == "GET") & root & rc.has_param(query, "id"), F.lit("find_guitar"))
+               .when((method == "GET") & root & rc.has_param(params, "id"), F.lit("find_guitar"))
                .when((method == "POST") & root, F.lit("create_guitar")))
+    staged = r.select("req_id", "body", command.alias("command"),
+                      rc.integer_text(rc.param(params, "id")).alias("_id"),
+                      rc.integer_text(rc.param(params, "quantity")).alias("_qty"),
+                      F.lower(rc.param(params, "inStock")).alias("_stock"))
+    staged = rc.with_guitar(staged, "body", "_body")
     cmd = F.col("command")
     status = (F.when(cmd == "add_quantity",
                      F.when(F.col("_id").isNotNull() & F.col("_qty").isNotNull(), 200).otherwise(400))
@@ -55,8 +62,6 @@ def guitar_commands(log: DataFrame) -> DataFrame:
               .when(cmd == "find_guitar", F.when(F.col("_id").isNotNull(), 200).otherwise(400))
               .when(cmd == "create_guitar", F.when(F.col("_body.valid"), 200).otherwise(400))
               .otherwise(404).cast("int"))
-    staged = r.select("req_id", command.alias("command"), id_v.alias("_id"), qty_v.alias("_qty"),
-                      stock.alias("_stock"), body.alias("_body"))
     ok = F.col("status") == 200
     return (staged.withColumn("status", status)
             .select("req_id", "command", "status",
@@ -70,9 +75,8 @@ def guitar_commands(log: DataFrame) -> DataFrame:
 
 def player_commands(log: DataFrame) -> DataFrame:
     """Player requests as commands with an HTTP status (200, 400 malformed, 404 no route, 405 method)."""
-    r = requests_of(log, PLAYER_HOST)
-    path, query = rc.uri_path(F.col("uri")), F.coalesce(rc.uri_query(F.col("uri")), F.lit(""))
-    method = F.col("method")
+    r = _parsed_uri(requests_of(log, PLAYER_HOST))
+    path, params, method = F.col("_path"), F.col("_params"), F.col("method")
     under = (path == "/api/player") | path.startswith("/api/player/")
     root = (path == "/api/player") | (path == "/api/player/")
     rest = F.when(path.startswith("/api/player/"), F.substr(path, F.lit(len("/api/player/") + 1)))
@@ -81,18 +85,17 @@ def player_commands(log: DataFrame) -> DataFrame:
     class_route = (rest.startswith("class/") & (F.size(segments) == 2)
                    & (F.get(segments, 1) != ""))
     by_path = one_segment & (method == "GET")
-    nickname_q = rc.param(query, "nickname")
-    body = rc.decode_player("body")
     command = (F.when((method == "GET") & class_route, F.lit("players_by_class"))
                .when(by_path, F.lit("find_player"))
-               .when((method == "GET") & root & rc.has_param(query, "nickname"), F.lit("find_player"))
+               .when((method == "GET") & root & rc.has_param(params, "nickname"), F.lit("find_player"))
                .when((method == "GET") & root, F.lit("list_players"))
                .when((method == "POST") & under, F.lit("add_player"))
                .when((method == "DELETE") & under, F.lit("remove_player")))
     staged = r.select(
-        "req_id", command.alias("command"), under.alias("_under"), method.alias("_method"),
-        F.when(by_path, rc.decode_segment(rest)).otherwise(nickname_q).alias("_nick"),
-        rc.decode_segment(F.get(segments, 1)).alias("_class"), body.alias("_body"))
+        "req_id", "body", command.alias("command"), under.alias("_under"), method.alias("_method"),
+        F.when(by_path, rc.decode_segment(rest)).otherwise(rc.param(params, "nickname")).alias("_nick"),
+        rc.decode_segment(F.get(segments, 1)).alias("_class"))
+    staged = rc.with_player(staged, "body", "_body")
     cmd = F.col("command")
     status = (F.when(cmd.isin("players_by_class", "list_players"), 200)
               .when(cmd == "find_player", F.when(F.col("_nick").isNotNull(), 200).otherwise(400))
@@ -103,7 +106,7 @@ def player_commands(log: DataFrame) -> DataFrame:
     ok = F.col("status") == 200
     change = ok & cmd.isin("add_player", "remove_player")
     return (staged.withColumn("status", status)
-            .select("req_id", F.when(F.col("status") != 405, cmd).alias("command"), "status",
+            .select("req_id", "command", "status",
                     F.when(ok & (cmd == "find_player"), F.col("_nick"))
                     .when(change, F.col("_body.nickname")).alias("nickname"),
                     F.when(ok & (cmd == "players_by_class"), F.col("_class"))
@@ -136,8 +139,7 @@ def guitar_json_decode(log: DataFrame) -> DataFrame:
     """Guitar creation bodies decoded, with ``valid`` and the first ``error``."""
     r = requests_of(log, GUITAR_HOST)
     r = r.filter((F.col("method") == "POST") & (rc.uri_path(F.col("uri")) == "/api/guitar"))
-    d = rc.decode_guitar("body")
-    return r.select("req_id", d.alias("d")).select(
+    return rc.with_guitar(r.select("req_id", "body"), "body", "d").select(
         "req_id", "d.valid", "d.make", "d.model", "d.quantity", "d.error")
 
 
@@ -149,8 +151,7 @@ def player_json_decode(log: DataFrame) -> DataFrame:
     """Player bodies of POST and DELETE requests decoded, with ``valid`` and the first ``error``."""
     r = requests_of(log, PLAYER_HOST)
     r = r.filter(F.col("method").isin("POST", "DELETE") & F.col("body").isNotNull())
-    d = rc.decode_player("body")
-    return r.select("req_id", d.alias("d")).select(
+    return rc.with_player(r.select("req_id", "body"), "body", "d").select(
         "req_id", "d.valid", "d.nickname", "d.character_class", "d.level", "d.error")
 
 
