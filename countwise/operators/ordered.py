@@ -20,6 +20,15 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK = 1 << 16
 
 
+def _reused(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` (below ``spark.checkpoint.dir``) because it feeds both the chunk table and the rows.
+
+    Without it the upstream scan and de-duplication shuffle would run twice; the
+    checkpoint is written once, survives executor loss and cuts the lineage.
+    """
+    return df.checkpoint(eager=True)
+
+
 def chunk_of(col: Column | str, size: int = DEFAULT_CHUNK) -> Column:
     """Chunk number of an integral ordering column: ``floor(col / size)``."""
     c = F.col(col) if isinstance(col, str) else col
@@ -57,7 +66,7 @@ def running_totals(df: DataFrame, *, levels: Sequence[tuple[Column, bool]],
     """
     part = list(partition_by)
     names = [f"_lv{i}" for i in range(len(levels))]
-    keyed = df.select("*", *[expr.alias(n) for n, (expr, _) in zip(names, levels)])
+    keyed = _reused(df.select("*", *[expr.alias(n) for n, (expr, _) in zip(names, levels)]))
     ckeys = part + names
 
     chunk_aggs = [F.count(F.lit(1)).alias("_n")]
@@ -67,8 +76,8 @@ def running_totals(df: DataFrame, *, levels: Sequence[tuple[Column, bool]],
 
     # Offsets of each chunk: for every level, the totals of the earlier siblings
     # that share the coarser levels. Windows run over chunk tables only.
-    offsets = chunks.select(*ckeys)
-    for i, (name, (_, asc)) in enumerate(zip(names, levels)):
+    offsets = None
+    for i, (name, (_, asc)) in reversed(list(enumerate(zip(names, levels)))):
         keys = part + names[: i + 1]
         if i == len(levels) - 1:
             level = chunks
@@ -85,7 +94,7 @@ def running_totals(df: DataFrame, *, levels: Sequence[tuple[Column, bool]],
             *[F.coalesce(F.sum(f"_s{j}").over(w), F.lit(0)).alias(f"_o{i}_s{j}")
               for j in range(len(sums))],
             *[F.max(f"_m{j}").over(w).alias(f"_o{i}_m{j}") for j in range(len(maxes))])
-        offsets = offsets.join(level, keys)
+        offsets = level if offsets is None else offsets.join(level, keys)
 
     n_levels = len(levels)
     offsets = offsets.select(
@@ -120,7 +129,7 @@ def carry_forward(df: DataFrame, *, partition_by: Sequence[str], chunk: Column,
     must be a non-decreasing function of ``order`` (``chunk_of(order)``).
     """
     part = list(partition_by)
-    keyed = df.withColumn("_ck", chunk)
+    keyed = _reused(df.withColumn("_ck", chunk))
     ckeys = part + ["_ck"]
     last_in_chunk = keyed.groupBy(*ckeys).agg(
         F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order))).alias("_last"))
@@ -143,7 +152,7 @@ def previous_in_order(df: DataFrame, *, partition_by: Sequence[str], chunk: Colu
     ``order`` (a time or a position).
     """
     part = list(partition_by)
-    keyed = df.withColumn("_ck", chunk)
+    keyed = _reused(df.withColumn("_ck", chunk))
     ckeys = part + ["_ck"]
     w_chunks = Window.partitionBy(*part).orderBy("_ck")
     prev_chunk = (keyed.groupBy(*ckeys).agg(F.max(value).alias("_cmax"))
