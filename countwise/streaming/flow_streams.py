@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countwise.functions.hashing import md5_slot
+from countwise.functions.timefn import hour_of
 from countwise.operators.basic import broadcast_if_small
 from countwise.session import run_dir
 from countwise.sources.tables import read_table, read_table_stream
@@ -122,3 +123,29 @@ def run_stream_assign_on_call(spark: SparkSession, tables: str) -> DataFrame:
                                  read_table(spark, tables, "on_call"),
                                  run_dir(spark, "stream_assign_on_call"))
 
+
+
+HOURLY_ALERTS = T.StructType([T.StructField("application", T.StringType()),
+                              T.StructField("hour", T.TimestampType()),
+                              T.StructField("n_alerts", T.LongType())])
+
+
+def stream_alert_counts_by_hour(spark: SparkSession, events: DataFrame, state: str) -> DataFrame:
+    """Alerts per application and hour of raising, updated batch by batch as alerts arrive.
+
+    Repeated deliveries are dropped on ``event_id``; a late alert updates the
+    count of its own hour, however late it arrives, because no watermark closes
+    an hour. Each batch upserts the ``(application, hour)`` rows it changed.
+    """
+    counts = (events.dropDuplicates(["event_id"])
+              .select("application", hour_of("date").alias("hour"))
+              .groupBy("application", "hour").agg(F.count(F.lit(1)).alias("n_alerts")))
+    drain(counts.writeStream.outputMode("update")
+          .foreachBatch(merge_per_batch(f"{state}/counts", ["application", "hour"])), f"{state}/checkpoint")
+    found = latest(spark, f"{state}/counts", HOURLY_ALERTS)
+    return found if found is not None else spark.createDataFrame([], HOURLY_ALERTS)
+
+
+def run_stream_alert_counts_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    return stream_alert_counts_by_hour(spark, read_table_stream(spark, tables, "pager_events"),
+                                       run_dir(spark, "alert_counts_by_hour"))

@@ -112,3 +112,15 @@ def test_fold_sum_stream_matches_batch(spark, tables):
     ticks.limit(500).coalesce(1).write.parquet(f"{folder}/part-9999")
     got = flow_streams.stream_fold_sum(spark, _stream(spark, folder, TICKS), _scratch(spark, "fold"))
     assert rows(got) == rows(flow_jobs.fold_sum(ticks))
+
+
+def test_hourly_alert_counts_stream_counts_late_alerts(spark, tables):
+    from countwise.plans import alert_jobs
+    from countwise.sources.tables import PAGER_EVENTS
+    events = read_table(spark, tables, "pager_events")
+    # files in arrival order, so alerts raised hours earlier arrive in later batches
+    folder = _split_into_files(events, _scratch(spark, "alerts"), "event_id", 4)
+    events.limit(100).coalesce(1).write.parquet(f"{folder}/part-9999")
+    got = flow_streams.stream_alert_counts_by_hour(spark, _stream(spark, folder, PAGER_EVENTS),
+                                                   _scratch(spark, "hourly"))
+    assert rows(got) == rows(alert_jobs.alert_counts_by_hour(events))
