@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countwise.functions import records as rc
 from countwise.operators.basic import first_per_group, one_per_key
 from countwise.operators.ordered import chunk_of, running_totals
 from countwise.sources.tables import read_table
@@ -208,3 +209,26 @@ SEQUENCE_NUMBERS_SQL = """
 SELECT unnest(generate_series(1, n))::BIGINT AS value
 FROM (SELECT count(DISTINCT event_id) AS n FROM pager_events)
 """
+
+
+# Prefix of the echo reply to a string message.
+ECHO_PREFIX = "send back "
+
+
+def transform_by_type(messages: DataFrame) -> DataFrame:
+    """Replies to untyped messages: an integer is doubled, a string echoed after a prefix, anything else unanswered.
+
+    The payload must be exactly one JSON value; an integer whose double does not
+    fit BIGINT, a decimal, an object, an array, a boolean, null, '' or broken
+    text gets no reply.
+    """
+    parsed = messages.select("msg_id", rc.parse_json_value(F.col("payload")).alias("_v"))
+    kind = rc.json_type(F.col("_v"))
+    doubled = F.try_multiply(rc.as_long(F.col("_v")), F.lit(2).cast("bigint"))
+    reply = (F.when(kind == "BIGINT", doubled.cast("string"))
+             .when(kind == "STRING", F.concat(F.lit(ECHO_PREFIX), rc.as_string(F.col("_v")))))
+    return parsed.select("msg_id", reply.alias("reply")).filter(F.col("reply").isNotNull())
+
+
+def run_transform_by_type(spark: SparkSession, tables: str) -> DataFrame:
+    return transform_by_type(read_table(spark, tables, "actor_messages"))
