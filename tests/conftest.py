@@ -5,9 +5,10 @@ import tempfile
 import duckdb
 import pytest
 
-sys.path.insert(0, os.path.dirname(__file__))
+from countwise.session import build_session
 
-from countwise.session import build_session  # noqa: E402
+# request_model and this module are imported by name from the tests
+sys.path.insert(0, os.path.dirname(__file__))
 
 
 def data_dir(name: str) -> str:
