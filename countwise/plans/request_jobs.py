@@ -27,9 +27,13 @@ PLAYER_COMMANDS = ["players_by_class", "find_player", "list_players", "add_playe
 
 
 def requests_of(log: DataFrame, host: str) -> DataFrame:
-    """One row per request to ``host``: ``req_id, received_at, method, uri, body``."""
-    return one_per_key(log.filter(F.col("host") == host), ["req_id"],
-                       "received_at", "method", "uri", "body")
+    """Logged requests to ``host`` (repeated log rows included): ``req_id, method, uri, body``.
+
+    Callers drop the copies after decoding: copies are identical, so their
+    decoded rows are too, and the shuffle then moves typed values instead of
+    URIs and bodies.
+    """
+    return log.filter(F.col("host") == host).select("req_id", "method", "uri", "body")
 
 
 def _parsed_uri(r: DataFrame) -> DataFrame:
@@ -70,7 +74,8 @@ def guitar_commands(log: DataFrame) -> DataFrame:
                     .when(ok & (cmd == "create_guitar"), F.col("_body.quantity")).alias("quantity"),
                     F.when(ok & (cmd == "stock_filter"), F.col("_stock") == "true").alias("in_stock"),
                     F.when(ok & (cmd == "create_guitar"), F.col("_body.make")).alias("make"),
-                    F.when(ok & (cmd == "create_guitar"), F.col("_body.model")).alias("model")))
+                    F.when(ok & (cmd == "create_guitar"), F.col("_body.model")).alias("model"))
+            .distinct())
 
 
 def player_commands(log: DataFrame) -> DataFrame:
@@ -111,7 +116,8 @@ def player_commands(log: DataFrame) -> DataFrame:
                     .when(change, F.col("_body.nickname")).alias("nickname"),
                     F.when(ok & (cmd == "players_by_class"), F.col("_class"))
                     .when(change, F.col("_body.character_class")).alias("character_class"),
-                    F.when(change, F.col("_body.level")).alias("level")))
+                    F.when(change, F.col("_body.level")).alias("level"))
+            .distinct())
 
 
 def _write_routed(commands: DataFrame, spark: SparkSession, job: str) -> DataFrame:
@@ -140,7 +146,7 @@ def guitar_json_decode(log: DataFrame) -> DataFrame:
     r = requests_of(log, GUITAR_HOST)
     r = r.filter((F.col("method") == "POST") & (rc.uri_path(F.col("uri")) == "/api/guitar"))
     return rc.with_guitar(r.select("req_id", "body"), "body", "d").select(
-        "req_id", "d.valid", "d.make", "d.model", "d.quantity", "d.error")
+        "req_id", "d.valid", "d.make", "d.model", "d.quantity", "d.error").distinct()
 
 
 def run_guitar_json_decode(spark: SparkSession, tables: str) -> DataFrame:
@@ -152,7 +158,7 @@ def player_json_decode(log: DataFrame) -> DataFrame:
     r = requests_of(log, PLAYER_HOST)
     r = r.filter(F.col("method").isin("POST", "DELETE") & F.col("body").isNotNull())
     return rc.with_player(r.select("req_id", "body"), "body", "d").select(
-        "req_id", "d.valid", "d.nickname", "d.character_class", "d.level", "d.error")
+        "req_id", "d.valid", "d.nickname", "d.character_class", "d.level", "d.error").distinct()
 
 
 def run_player_json_decode(spark: SparkSession, tables: str) -> DataFrame:

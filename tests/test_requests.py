@@ -130,3 +130,26 @@ def test_registry_replays_match_sequential_model(spark, folder):
     top = sorted(final.values(), key=lambda p: (-p["level"], [-ord(c) for c in p["nickname"]]))[:10]
     got = reg.run_top_players_by_level(spark, folder).orderBy("rank").collect()
     assert [(r.nickname, r.level) for r in got] == [(p["nickname"], p["level"]) for p in top]
+
+
+def test_json_decode_jobs_match_model(spark, folder):
+    log = {r["req_id"]: r for r in _log(folder)}
+    from countwise.sources.tables import read_table
+    df = read_table(spark, folder, "http_requests")
+    guitar = {r.req_id: r for r in rj.guitar_json_decode(df).collect()}
+    player = {r.req_id: r for r in rj.player_json_decode(df).collect()}
+    want_g = {k: m.decode(r["body"], m.GUITAR_FIELDS) for k, r in log.items()
+              if r["host"] == rj.GUITAR_HOST and r["method"] == "POST" and r["uri"].partition("?")[0] == "/api/guitar"}
+    want_p = {k: m.decode(r["body"], m.PLAYER_FIELDS) for k, r in log.items()
+              if r["host"] == rj.PLAYER_HOST and r["method"] in ("POST", "DELETE") and r["body"] is not None}
+    assert guitar.keys() == want_g.keys() and player.keys() == want_p.keys()
+    for k, (ok, vals, err) in want_g.items():
+        g = guitar[k]
+        assert (g.valid, g.error) == (ok, err), k
+        if ok:
+            assert (g.make, g.model, g.quantity) == (vals[0], vals[1], vals[2] if vals[2] is not None else 0)
+    for k, (ok, vals, err) in want_p.items():
+        p = player[k]
+        assert (p.valid, p.error) == (ok, err), k
+        if ok:
+            assert (p.nickname, p.character_class, p.level) == tuple(vals)
