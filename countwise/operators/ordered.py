@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countwise.session import shared_dir
+
 DEFAULT_CHUNK = 1 << 16
 
 
@@ -26,6 +28,8 @@ def _reused(df: DataFrame) -> DataFrame:
     Without it the upstream scan and de-duplication shuffle would run twice; the
     checkpoint is written once, survives executor loss and cuts the lineage.
     """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
 
 
