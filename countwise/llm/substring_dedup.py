@@ -133,7 +133,8 @@ def _in_parts(docs: DataFrame, parts: int) -> DataFrame:
     if ids.isEmpty():
         return docs.withColumn("part", F.lit(0))
     parted = cut.fit(ids).transform(docs.withColumn("part_key", key))
-    return parted.withColumn("part", F.col("part_number").cast("int")).drop("part_key", "part_number")
+    return parted.withColumn(
+        "part", F.coalesce(F.col("part_number").cast("int"), F.lit(max(2, parts)))).drop("part_key", "part_number")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
