@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT_MIN, INT_MAX = -(1 << 31), (1 << 31) - 1
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -24,8 +24,11 @@ def _c(col: Column | str) -> Column:
 
 def single_json_value(text: Column | str) -> Column:
     """True when ``text`` holds exactly one JSON value (surrounding white space allowed)."""
-    wrapped = F.concat(F.lit("["), _c(text), F.lit("]"))
-    return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+    # A stray closing bracket ends the array early but breaks the object, and the other way round.
+    in_array = F.concat(F.lit("["), _c(text), F.lit("]"))
+    in_object = F.concat(F.lit('{"v":'), _c(text), F.lit("}"))
+    return F.coalesce((F.json_array_length(in_array) == 1) & F.json_object_keys(in_object).isNotNull(),
+                      F.lit(False))
 
 
 def parse_json_value(text: Column | str) -> Column:

@@ -12,8 +12,3 @@ def hour_of(ts: Column | str) -> Column:
     """``ts`` truncated to the hour in UTC, whatever ``spark.sql.session.timeZone`` says."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_micros(F.floor(F.unix_micros(c) / F.lit(_HOUR_US)).cast("bigint") * _HOUR_US)
-
-
-def seconds_between(later: Column, earlier: Column) -> Column:
-    """Whole seconds from ``earlier`` to ``later``, rounded down."""
-    return F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000)).cast("bigint")

@@ -1,4 +1,4 @@
-"""Small building blocks shared by the jobs: de-duplication, top-k, guarded broadcast."""
+"""Small building blocks shared by the jobs: de-duplication and top-k."""
 
 from __future__ import annotations
 
@@ -40,9 +40,3 @@ def first_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast-hint ``df`` only if it has at most ``max_rows`` rows; otherwise leave the join to shuffle."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from countwise.functions.hashing import md5_slot
 from countwise.functions.timefn import hour_of
-from countwise.operators.basic import broadcast_if_small, one_per_key
+from countwise.operators.basic import one_per_key
 from countwise.operators.ordered import chunk_of, gap_sessions, running_totals
 from countwise.operators.sinks import write_table
 from countwise.session import run_dir
 from countwise.sources.tables import read_table
 
-ROSTER_LIMIT = 100_000
 DISTINCT_ALERTS_SQL = "(SELECT DISTINCT event_id, application, description, date FROM pager_events)"
 
 
@@ -34,10 +33,9 @@ def with_slot(alerts_df: DataFrame, n_slots: int) -> DataFrame:
 
 def assign_on_call(events: DataFrame, on_call: DataFrame) -> DataFrame:
     """Each alert with the engineer and email of the roster slot its id hashes to."""
-    roster = broadcast_if_small(on_call, ROSTER_LIMIT)
     n_slots = on_call.count()
     paged = with_slot(alerts(events).select("event_id", "application"), n_slots)
-    return paged.join(roster, "slot").select("event_id", "application", "engineer", "email")
+    return paged.join(on_call, "slot").select("event_id", "application", "engineer", "email")
 
 
 def _slot_sql() -> str:

@@ -87,7 +87,7 @@ def player_commands(log: DataFrame) -> DataFrame:
     rest = F.when(path.startswith("/api/player/"), F.substr(path, F.lit(len("/api/player/") + 1)))
     segments = F.split(rest, "/", -1)
     one_segment = rest.isNotNull() & (rest != "") & ~rest.contains("/")
-    class_route = (rest.startswith("class/") & (F.size(segments) == 2)
+    class_route = ((F.size(segments) == 2) & (rc.decode_segment(F.get(segments, 0)) == "class")
                    & (F.get(segments, 1) != ""))
     by_path = one_segment & (method == "GET")
     command = (F.when((method == "GET") & class_route, F.lit("players_by_class"))
@@ -102,7 +102,8 @@ def player_commands(log: DataFrame) -> DataFrame:
         rc.decode_segment(F.get(segments, 1)).alias("_class"))
     staged = rc.with_player(staged, "body", "_body")
     cmd = F.col("command")
-    status = (F.when(cmd.isin("players_by_class", "list_players"), 200)
+    status = (F.when(cmd == "list_players", 200)
+              .when(cmd == "players_by_class", F.when(F.col("_class").isNotNull(), 200).otherwise(400))
               .when(cmd == "find_player", F.when(F.col("_nick").isNotNull(), 200).otherwise(400))
               .when(cmd.isin("add_player", "remove_player"),
                     F.when(F.col("_body.valid"), 200).otherwise(400))

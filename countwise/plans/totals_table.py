@@ -1,11 +1,12 @@
 """A stored table of per-file word totals, maintained by merging loads of lines.
 
-A load is the set of lines landed in one period (``load_id``, by default the
-UTC day of ``loaded_at``). Copies of a line are identical, ``loaded_at``
-included, so every copy falls in the same load and de-duplicating within a
-load is enough. The table remembers which loads it has merged: merging a load
-again is a no-op, and since sums and maxima commute, the result does not depend
-on the order of the loads.
+Lines are merged in the order in which they landed, within each period
+(``load_id``, by default the UTC day of ``loaded_at``). The table remembers from
+when to when each merge went in each period, and a later merge skips lines that
+landed within such an interval: merging lines again is a no-op, and the rest of a
+period that was merged in part is still counted. Copies of a line are identical,
+``loaded_at`` included, so they fall in the same merge. Sums and maxima commute, so
+the result does not depend on the order of the periods.
 
 Layout below ``root``: ``totals/v=<n>`` and ``loads/v=<n>``. Version ``n`` is
 committed once its ``loads`` part is written; readers use the newest version
@@ -19,15 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countwise.functions import text as tx
-from countwise.operators.basic import broadcast_if_small, one_per_key
-from countwise.operators.sinks import committed_versions, version_path, write_version
+from countwise.operators.basic import one_per_key
+from countwise.operators.sinks import committed_versions, version_path, write_table, write_version
 from countwise.session import run_dir
 from countwise.sources.tables import read_table
 
 TOTALS = T.StructType([
     T.StructField("file_id", T.LongType()), T.StructField("n_lines", T.LongType()),
     T.StructField("n_words", T.LongType()), T.StructField("last_loaded_at", T.TimestampType())])
-LOADS = T.StructType([T.StructField("load_id", T.StringType())])
+LOADS = T.StructType([
+    T.StructField("load_id", T.StringType()), T.StructField("first_loaded_at", T.TimestampType()),
+    T.StructField("last_loaded_at", T.TimestampType())])
 
 
 def utc_day(loaded_at: Column | str = "loaded_at") -> Column:
@@ -63,26 +66,33 @@ class FileTotalsTable:
         return self.spark.read.schema(LOADS).parquet(version_path(f"{self.root}/loads", v))
 
     def merge(self, lines: DataFrame, load_id: Column | None = None) -> bool:
-        """Merge the loads in ``lines`` not merged before; returns False when there was nothing new."""
+        """Merge the ``lines`` that no earlier merge covers; returns False when there was nothing new.
+
+        ``lines`` must hold all lines of each period that landed between the first and the last it has.
+        """
         tagged = lines.withColumn("load_id", load_id if load_id is not None else daily_load())
-        fresh = tagged.join(broadcast_if_small(self.merged_loads()), "load_id", "left_anti")
+        covered = self.merged_loads().toDF("_load", "_from", "_to")
+        fresh = tagged.join(covered, (F.col("load_id") == F.col("_load"))
+                            & F.col("loaded_at").between(F.col("_from"), F.col("_to")), "left_anti")
         per_line = one_per_key(fresh, ["file_id", "line_no"], "loaded_at",
                                tx.tokens("line").alias("n_words"), "load_id")
-        new_loads = per_line.select("load_id").distinct()
-        if new_loads.isEmpty():
-            return False
-        per_file = per_line.groupBy("file_id").agg(
+        v = (self._version() or 0) + 1
+        # The text is read once; both tables come from these sums.
+        sums = write_table(per_line.groupBy("file_id", "load_id").agg(
             F.count(F.lit(1)).alias("n_lines"), F.sum("n_words").alias("n_words"),
-            F.max("loaded_at").alias("last_loaded_at"))
+            F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at")),
+            version_path(f"{self.root}/merges", v))
+        if sums.isEmpty():
+            return False
+        new_loads = sums.groupBy("load_id").agg(F.min("first_loaded_at").alias("first_loaded_at"),
+                                                F.max("last_loaded_at").alias("last_loaded_at"))
+        per_file = sums.select("file_id", "n_lines", "n_words", "last_loaded_at")
         previous = self.totals()
-        changed = (previous.join(per_file.select("file_id"), "file_id", "left_semi")
-                   .unionByName(per_file)
-                   .groupBy("file_id").agg(F.sum("n_lines").cast("bigint").alias("n_lines"),
-                                           F.sum("n_words").cast("bigint").alias("n_words"),
-                                           F.max("last_loaded_at").alias("last_loaded_at")))
-        upserted = previous.join(per_file.select("file_id"), "file_id", "left_anti").unionByName(changed)
-        v = (self._version() or 0) + 1
-        write_version(upserted, f"{self.root}/totals", v)
+        merged = (previous.unionByName(per_file)
+                  .groupBy("file_id").agg(F.sum("n_lines").cast("bigint").alias("n_lines"),
+                                          F.sum("n_words").cast("bigint").alias("n_words"),
+                                          F.max("last_loaded_at").alias("last_loaded_at")))
+        write_version(merged, f"{self.root}/totals", v)
         write_version(self.merged_loads().unionByName(new_loads), f"{self.root}/loads", v)
         return True
 

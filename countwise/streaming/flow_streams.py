@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from countwise.functions.hashing import md5_slot
 from countwise.functions.timefn import hour_of
-from countwise.operators.basic import broadcast_if_small
 from countwise.session import run_dir
 from countwise.sources.tables import read_table, read_table_stream
 from countwise.streaming.runner import drain, latest, merge_per_batch
@@ -87,7 +86,7 @@ def acked_delivery(spark: SparkSession, ticks: DataFrame, state: str) -> DataFra
     try:
         drain(elements.writeStream.foreachBatch(consumer.deliver), f"{state}/checkpoint")
     except Exception as err:
-        consumer.signal("_FAILED", {"error": str(err)[:2000]})
+        consumer.signal("_FAILED", {"error": str(err)})
         raise
     consumer.signal("_COMPLETE")
     acked = [n for n in consumer.signals() if n.startswith("_ACK_")]
@@ -108,10 +107,10 @@ def stream_assign_on_call(spark: SparkSession, events: DataFrame, on_call: DataF
     are never dropped. The roster is a static table joined to every batch.
     """
     n_slots = on_call.count()
-    roster = broadcast_if_small(on_call, 100_000)
+
     paged = (events.dropDuplicates(["event_id"])
              .select("event_id", "application", md5_slot("event_id", n_slots).alias("slot"))
-             .join(roster, "slot")
+             .join(on_call, "slot")
              .select("event_id", "application", "engineer", "email"))
     drain(paged.writeStream.outputMode("append").format("parquet").option("path", f"{state}/notifications"),
           f"{state}/checkpoint")

@@ -17,18 +17,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from countwise.operators.sinks import committed_versions, read_latest, version_path, write_version
 
-DEFAULT_TIMEOUT_S = 1800
 
-
-def drain(writer: DataStreamWriter, checkpoint: str, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    """Process all input available now, then stop; raise if the query failed or ran out of time."""
+def drain(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process all input available now, however long it takes, then stop; raise if the query failed."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream did not finish within {timeout_s}s")
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    query.awaitTermination()
 
 
 def version_per_batch(root: str) -> Callable[[DataFrame, int], None]:

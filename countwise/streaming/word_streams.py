@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from countwise.functions import text as tx
 from countwise.plans.text_jobs import file_body_counts
@@ -84,18 +85,31 @@ class ResumableWordCount:
     def __init__(self, spark: SparkSession, state: str):
         self.spark = spark
         self.state = state.rstrip("/")
+        self._query: StreamingQuery | None = None
 
     @property
     def totals_root(self) -> str:
         return f"{self.state}/totals"
 
-    def run(self, lines: DataFrame, timeout_s: int = 1800) -> None:
+    def run(self, lines: DataFrame) -> None:
         """Count all input available now, then stop."""
+        self.start(lines).awaitTermination()
+
+    def start(self, lines: DataFrame) -> StreamingQuery:
+        """Begin to count all input available now, and return at once."""
         per_file = distinct_line_tokens(lines).groupBy("file_id").agg(
             F.count(F.lit(1)).alias("lines_done"), F.sum("n_words").cast("bigint").alias("n_words"))
-        drain(per_file.writeStream.outputMode("update")
-              .foreachBatch(merge_per_batch(self.totals_root, ["file_id"])),
-              f"{self.state}/checkpoint", timeout_s)
+        self._query = (per_file.writeStream.outputMode("update")
+                       .foreachBatch(merge_per_batch(self.totals_root, ["file_id"]))
+                       .option("checkpointLocation", f"{self.state}/checkpoint")
+                       .trigger(availableNow=True).start())
+        return self._query
+
+    def stop(self) -> None:
+        """Stop a started count. A batch cut short is counted again, once, by the next run."""
+        if self._query is not None:
+            self._query.stop()
+            self._query = None
 
     def progress(self) -> DataFrame:
         """Per file: lines done (the offset to report) and tokens so far."""
@@ -105,7 +119,7 @@ class ResumableWordCount:
 
 def run_resumable_word_count(spark: SparkSession, tables: str) -> DataFrame:
     job = ResumableWordCount(spark, run_dir(spark, "resumable_word_count"))
-    job.run(read_table_stream(spark, tables, "text_lines", max_files_per_trigger=1))
+    job.run(read_table_stream(spark, tables, "text_lines"))
     return job.progress()
 
 

@@ -6,7 +6,7 @@ import json
 import re
 from urllib.parse import unquote, unquote_plus
 
-INT_RE = re.compile(r"^[+-]?[0-9]+$")
+INT_RE = re.compile(r"\A[+-]?[0-9]+\Z")
 LONG_MIN, LONG_MAX = -(1 << 63), (1 << 63) - 1
 INT_MIN, INT_MAX = -(1 << 31), (1 << 31) - 1
 
@@ -133,8 +133,9 @@ def route_player(method, uri, body):
     root = path in ("/api/player", "/api/player/")
     rest = path[len("/api/player/"):] if path.startswith("/api/player/") else None
     segs = rest.split("/") if rest is not None else []
-    if method == "GET" and rest is not None and rest.startswith("class/") and len(segs) == 2 and segs[1] != "":
-        out.update(command="players_by_class", status=200, character_class=_decode(segs[1], False))
+    if method == "GET" and len(segs) == 2 and _decode(segs[0], False) == "class" and segs[1] != "":
+        c = _decode(segs[1], False)
+        out.update(command="players_by_class", status=200 if c is not None else 400, character_class=c)
     elif method == "GET" and rest is not None and rest != "" and "/" not in rest:
         n = _decode(rest, False)
         out.update(command="find_player", status=200 if n is not None else 400,

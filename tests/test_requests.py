@@ -153,3 +153,23 @@ def test_json_decode_jobs_match_model(spark, folder):
         assert (p.valid, p.error) == (ok, err), k
         if ok:
             assert (p.nickname, p.character_class, p.level) == tuple(vals)
+
+
+# Made-up requests for the test: values that a lax parser would let through.
+@pytest.mark.parametrize("host, method, uri, body, command, status", [
+    (rj.GUITAR_HOST, "POST", "/api/guitar/inventory?id=7&quantity=5%0A", None, "add_quantity", 400),
+    (rj.GUITAR_HOST, "POST", "/api/guitar/inventory?id=7%0A&quantity=5", None, "add_quantity", 400),
+    (rj.GUITAR_HOST, "POST", "/api/guitar", '{"make":"A","model":"B"}] junk', "create_guitar", 400),
+    (rj.GUITAR_HOST, "POST", "/api/guitar", '{"make":"A","model":"B"}, {', "create_guitar", 400),
+    (rj.GUITAR_HOST, "POST", "/api/guitar", ' {"make":"A","model":"B"} ', "create_guitar", 200),
+    (rj.PLAYER_HOST, "POST", "/api/player", '{"nickname":"a","characterClass":"Elf","level":1}]]', "add_player", 400),
+    (rj.PLAYER_HOST, "GET", "/api/player/cl%61ss/Elf", None, "players_by_class", 200),
+    (rj.PLAYER_HOST, "GET", "/api/player/class/%ZZ", None, "players_by_class", 400),
+])
+def test_strict_requests(spark, host, method, uri, body, command, status):
+    log = spark.createDataFrame([(1, host, method, uri, body)],
+                                "req_id long, host string, method string, uri string, body string")
+    routed = rj.guitar_commands(log) if host == rj.GUITAR_HOST else rj.player_commands(log)
+    assert [(r.command, r.status) for r in routed.collect()] == [(command, status)]
+    model = m.route_guitar if host == rj.GUITAR_HOST else m.route_player
+    assert (model(method, uri, body)["command"], model(method, uri, body)["status"]) == (command, status)
