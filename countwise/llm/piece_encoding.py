@@ -29,7 +29,7 @@ _NONE = np.iinfo(np.int32).max
 _SHIFT = 22  # symbols are below 2 ** 22
 _SEGMENT = re.compile(" +[^ ]+| +$")
 _WIDTHS = (6, 9, 12, 16, 24, 64)
-_REMEMBERED = 600_000
+_REMEMBERED = 250_000
 
 
 class MergeTable:
