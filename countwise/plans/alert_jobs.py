@@ -2,8 +2,8 @@
 
 Rows equal in ``event_id`` are repeated deliveries of one alert. Paging picks
 an engineer by a hash of the alert id, so the choice is the same on every retry
-and on every replay of the stream. The roster is a handful of rows; it is
-broadcast only after its size is checked.
+and on every replay of the stream. The roster is a handful of rows, and
+Spark picks the join by its size.
 """
 
 from __future__ import annotations
