@@ -66,6 +66,7 @@ def chunk_records(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES, least_bytes:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows, held = [], 0
             for row in range(batch.num_rows):
                 page, url, payload, digest, first_page = (batch[c][row].as_py() for c in (
                     "page_id", "url", "html", "digest", "refers_to"))
@@ -79,12 +80,16 @@ def chunk_records(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES, least_bytes:
                 for number, end in enumerate(cuts, 1):
                     data = payload[start:end]
                     running.update(data)
-                    yield pa.RecordBatch.from_pylist([{
+                    rows.append({
                         "record_id": name, "page_id": page, "url": url, "record_type": kind,
                         "refers_to": first_page, "chunk_no": number, "last": number == len(cuts),
                         "running_digest": _base32(running), "payload_digest": digest,
-                        "payload_bytes": len(payload), "data": data}], schema=_ARROW_CHUNKS)
-                    start = end
+                        "payload_bytes": len(payload), "data": data})
+                    start, held = end, held + len(data)
+                    if held > 4 * CHUNK_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_CHUNKS)
+                        rows, held = [], 0
+            yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_CHUNKS)
 
     return named.select("page_id", "url", "html", "digest", "refers_to").mapInArrow(cut, _CHUNKS)
 
