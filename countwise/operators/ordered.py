@@ -54,7 +54,7 @@ def running_totals(df: DataFrame, *, levels: Sequence[tuple[Column, bool]],
                    order: Sequence[Column], partition_by: Sequence[str] = (),
                    sums: Sequence[str] = (), maxes: Sequence[str] = (),
                    exclusive: bool = False, position: str | None = None,
-                   suffix: str = "_running") -> DataFrame:
+                   count: str | None = None, suffix: str = "_running") -> DataFrame:
     """Running count, sums and maxima in ``order`` within ``partition_by``.
 
     ``levels`` cut the order into nested chunks, coarse to fine, as
@@ -65,8 +65,8 @@ def running_totals(df: DataFrame, *, levels: Sequence[tuple[Column, bool]],
     must be unique within a partition.
 
     Adds ``<col><suffix>`` for each sum and max column, covering rows at or
-    before the current one (strictly before with ``exclusive``), and the 1-based
-    ``position`` if a name is given.
+    before the current one (strictly before with ``exclusive``), and, if names are
+    given, the 1-based ``position`` and the ``count`` of all rows of the partition.
     """
     part = list(partition_by)
     names = [f"_lv{i}" for i in range(len(levels))]
@@ -97,7 +97,8 @@ def running_totals(df: DataFrame, *, levels: Sequence[tuple[Column, bool]],
             F.coalesce(F.sum("_n").over(w), F.lit(0)).alias(f"_o{i}_n"),
             *[F.coalesce(F.sum(f"_s{j}").over(w), F.lit(0)).alias(f"_o{i}_s{j}")
               for j in range(len(sums))],
-            *[F.max(f"_m{j}").over(w).alias(f"_o{i}_m{j}") for j in range(len(maxes))])
+            *[F.max(f"_m{j}").over(w).alias(f"_o{i}_m{j}") for j in range(len(maxes))],
+            *([F.sum("_n").over(Window.partitionBy(*part)).alias("_count")] if count and i == 0 else []))
         offsets = level if offsets is None else offsets.join(level, keys)
 
     n_levels = len(levels)
@@ -108,7 +109,8 @@ def running_totals(df: DataFrame, *, levels: Sequence[tuple[Column, bool]],
           for j in range(len(sums))],
         *[(F.greatest(*[F.col(f"_o{i}_m{j}") for i in range(n_levels)])
            if n_levels > 1 else F.col(f"_o0_m{j}")).alias(f"_om{j}")
-          for j in range(len(maxes))])
+          for j in range(len(maxes))],
+        *(["_count"] if count else []))
 
     within = Window.partitionBy(*ckeys).orderBy(*order)
     frame = within.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
@@ -116,6 +118,8 @@ def running_totals(df: DataFrame, *, levels: Sequence[tuple[Column, bool]],
     cols = [F.col(c) for c in df.columns]
     if position:
         cols.append((F.col("_on") + F.row_number().over(within)).alias(position))
+    if count:
+        cols.append(F.col("_count").alias(count))
     for j, c in enumerate(sums):
         cols.append((F.col(f"_os{j}") + F.coalesce(F.sum(c).over(frame), F.lit(0)))
                     .alias(f"{c}{suffix}"))
@@ -147,45 +151,22 @@ def carry_forward(df: DataFrame, *, partition_by: Sequence[str], chunk: Column,
                     .alias(out)))
 
 
-def previous_in_order(df: DataFrame, *, partition_by: Sequence[str], chunk: Column,
-                      order: Sequence[Column], value: str, out: str) -> DataFrame:
-    """The ``value`` of the previous row in ``order`` within ``partition_by`` (null for the first).
+def whole_table_totals(df: DataFrame, *, order: Sequence[Column], sums: Sequence[str] = (),
+                       position: str | None = None, suffix: str = "_running") -> DataFrame:
+    """Running count and sums over the whole table in ``order``, which must be unique.
 
-    Like ``lag``, but the first row of each chunk takes the largest ``value`` of
-    the nearest earlier non-empty chunk, so ``value`` must be non-decreasing in
-    ``order`` (a time or a position).
+    Rows are dealt into ranges of the full order, so no value of a leading column,
+    however common, gathers in one task. Only one row per range is combined in one place.
+    Adds ``<col><suffix>`` for each sum, and the 1-based ``position`` if a name is given.
     """
-    part = list(partition_by)
-    keyed = _reused(df.withColumn("_ck", chunk))
-    ckeys = part + ["_ck"]
-    w_chunks = Window.partitionBy(*part).orderBy("_ck")
-    prev_chunk = (keyed.groupBy(*ckeys).agg(F.max(value).alias("_cmax"))
-                  .select(*ckeys, F.lag("_cmax").over(w_chunks).alias("_pmax")))
-    within = Window.partitionBy(*ckeys).orderBy(*order)
-    return (keyed.join(prev_chunk, ckeys)
-            .select(*[F.col(c) for c in df.columns],
-                    F.coalesce(F.lag(value).over(within), F.col("_pmax")).alias(out)))
-
-
-def gap_sessions(df: DataFrame, *, partition_by: Sequence[str], time_col: str,
-                 tie_col: str, gap_seconds: int, chunk_seconds: int = 3600) -> DataFrame:
-    """Adds ``session_start``: a session is a maximal run of rows whose successive times are at most ``gap_seconds`` apart.
-
-    Late rows need no special handling: sessions are defined on event time, not
-    arrival order. Works chunk by chunk of ``chunk_seconds`` of event time.
-    """
-    gap_us = gap_seconds * 1_000_000
-    with_us = df.withColumn("_us", F.unix_micros(F.col(time_col)))
-    chunk = chunk_of("_us", chunk_seconds * 1_000_000)
-    order = [F.col("_us"), F.col(tie_col)]
-    prev = previous_in_order(with_us, partition_by=partition_by, chunk=chunk, order=order,
-                             value="_us", out="_prev_us")
-    flagged = prev.withColumn(
-        "_start_us",
-        F.when(F.col("_prev_us").isNull() | (F.col("_us") - F.col("_prev_us") > gap_us),
-               F.col("_us")))
-    started = running_totals(flagged, partition_by=partition_by, levels=[(chunk, True)],
-                             order=order, maxes=["_start_us"])
-    return (started
-            .withColumn("session_start", F.timestamp_micros(F.col("_start_us_running")))
-            .drop("_us", "_prev_us", "_start_us", "_start_us_running"))
+    ranged = _reused(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counted = {"_n": F.count(F.lit(1)), **{f"_s{j}": F.sum(c) for j, c in enumerate(sums)}}
+    offsets = ranged.groupBy("_range").agg(*[total.alias(n) for n, total in counted.items()]).select(
+        "_range", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(n) for n in counted])
+    within = Window.partitionBy("_range").orderBy(*order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, 0)
+    added = [(F.col("_n") + F.row_number().over(within)).alias(position)] if position else []
+    added += [(F.col(f"_s{j}") + F.coalesce(F.sum(c).over(so_far), F.lit(0))).alias(f"{c}{suffix}")
+              for j, c in enumerate(sums)]
+    return ranged.join(offsets, "_range").select(*df.columns, *added)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from countwise.functions.hashing import md5_slot
 from countwise.functions.timefn import hour_of
 from countwise.operators.basic import one_per_key
-from countwise.operators.ordered import chunk_of, gap_sessions, running_totals
+from countwise.operators.ordered import chunk_of, running_totals
+from countwise.operators.sessions import session_buckets, sessions_of
 from countwise.operators.sinks import write_table
 from countwise.session import run_dir
 from countwise.sources.tables import read_table
@@ -96,7 +97,7 @@ def run_alerts_for_application(spark: SparkSession, tables: str,
 def latest_alert_per_application(events: DataFrame) -> DataFrame:
     """The alert with the greatest date (then event_id) of each application."""
     latest = F.max_by(F.struct("event_id", "description", "date"), F.struct("date", "event_id"))
-    return (alerts(events).groupBy("application").agg(latest.alias("_a"))
+    return (events.groupBy("application").agg(latest.alias("_a"))
             .select("application", "_a.event_id", "_a.description", "_a.date"))
 
 
@@ -128,20 +129,10 @@ def run_alert_counts_by_hour(spark: SparkSession, tables: str) -> DataFrame:
 
 def alert_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Bursts of alerts per application, closed after ``gap_minutes`` quiet, with running totals."""
-    sessions = gap_sessions(alerts(events).select("event_id", "application", "date"),
-                            partition_by=["application"], time_col="date", tie_col="event_id",
-                            gap_seconds=gap_minutes * 60)
-    per_session = sessions.groupBy("application", "session_start").agg(
-        F.count(F.lit(1)).alias("n_alerts"), F.max("date").alias("_last"))
-    start_us = F.unix_micros("session_start")
-    out = running_totals(per_session, partition_by=["application"],
-                         levels=[(chunk_of(start_us, 86_400_000_000), True)],
-                         order=[F.col("session_start")], sums=["n_alerts"])
-    return out.select(
-        "application", "session_start",
-        (F.col("_last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
-        F.col("n_alerts").cast("bigint").alias("n_alerts"),
-        F.col("n_alerts_running").cast("bigint").alias("cumulative_alerts"))
+    once = alerts(events).select("application", "date", F.lit(1).alias("one"))
+    buckets = session_buckets(once, "application", "date", "one", gap_minutes * 60)
+    return (sessions_of(buckets, "application", gap_minutes * 60)
+            .withColumnsRenamed({"total": "n_alerts", "cumulative": "cumulative_alerts"}))
 
 
 ALERT_SESSIONS_SQL = """

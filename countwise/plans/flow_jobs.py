@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from countwise.functions import records as rc
 from countwise.operators.basic import first_per_group, one_per_key
-from countwise.operators.ordered import chunk_of, running_totals
+from countwise.operators.ordered import chunk_of, running_totals, whole_table_totals
 from countwise.sources.tables import read_table
 
 ELEMENT_KEY = ["stream_id", "seq"]
@@ -101,7 +101,7 @@ def run_reduce_sum(spark: SparkSession, tables: str) -> DataFrame:
 
 def _edge_value(ticks: DataFrame, pick) -> DataFrame:
     best = pick(F.struct("seq", "x"), F.col("seq"))
-    return (elements(ticks).groupBy("stream_id").agg(best.alias("_e"))
+    return (ticks.groupBy("stream_id").agg(best.alias("_e"))
             .select("stream_id", F.col("_e.seq").alias("seq"), F.col("_e.x").alias("x")))
 
 
@@ -134,14 +134,11 @@ def run_last_value(spark: SparkSession, tables: str) -> DataFrame:
 def sort_descending(ticks: DataFrame) -> DataFrame:
     """Every element with its 1-based position in ``x`` descending, then ``stream_id``, ``seq``.
 
-    The position is a global rank, built level by level: counts per value of
-    ``x``, then per ``(x, stream_id)``, then per chunk of ``seq``, so that no task
-    ranks more than one chunk of rows even when one value or stream dominates.
+    The position is a global rank. Rows are dealt into ranges of the whole order, so no
+    task ranks more than one range, even when one value or stream dominates.
     """
-    out = running_totals(
-        elements(ticks),
-        levels=[(F.col("x"), False), (F.col("stream_id"), True), (chunk_of("seq"), True)],
-        order=[F.col("seq")], position="position")
+    out = whole_table_totals(elements(ticks), order=[F.col("x").desc(), F.col("stream_id"), F.col("seq")],
+                             position="position")
     return out.select(F.col("position").cast("bigint").alias("position"), "stream_id", "seq", "x")
 
 

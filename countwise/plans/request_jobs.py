@@ -80,6 +80,11 @@ def guitar_commands(log: DataFrame) -> DataFrame:
 
 def player_commands(log: DataFrame) -> DataFrame:
     """Player requests as commands with an HTTP status (200, 400 malformed, 404 no route, 405 method)."""
+    return routed_player_rows(log).distinct()
+
+
+def routed_player_rows(log: DataFrame) -> DataFrame:
+    """The commands of every log row, repeated rows included."""
     r = _parsed_uri(requests_of(log, PLAYER_HOST))
     path, params, method = F.col("_path"), F.col("_params"), F.col("method")
     under = (path == "/api/player") | path.startswith("/api/player/")
@@ -117,8 +122,7 @@ def player_commands(log: DataFrame) -> DataFrame:
                     .when(change, F.col("_body.nickname")).alias("nickname"),
                     F.when(ok & (cmd == "players_by_class"), F.col("_class"))
                     .when(change, F.col("_body.character_class")).alias("character_class"),
-                    F.when(change, F.col("_body.level")).alias("level"))
-            .distinct())
+                    F.when(change, F.col("_body.level")).alias("level")))
 
 
 def _write_routed(commands: DataFrame, spark: SparkSession, job: str) -> DataFrame:

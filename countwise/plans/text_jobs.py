@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from countwise.functions import text as tx
 from countwise.functions.timefn import hour_of
 from countwise.operators.basic import one_per_key, top_k
-from countwise.operators.ordered import carry_forward, chunk_of, gap_sessions, running_totals
+from countwise.operators.ordered import carry_forward, chunk_of, running_totals, whole_table_totals
+from countwise.operators.sessions import session_buckets, sessions_of
 from countwise.operators.sinks import write_table
 from countwise.session import run_dir
 from countwise.sources.tables import read_table
@@ -234,34 +235,36 @@ def word_count_from_offset(jobs: DataFrame, lines: DataFrame) -> DataFrame:
     A job needs the totals of the lines before its offset, which is an as-of
     lookup into the file's running totals. Lines and jobs are merged into one
     ordered stream per file (a job sorts just before line ``start_offset``), so
-    many jobs on one big file cost one pass over the file, not one per job.
+    many jobs on one big file cost one pass over the file, not one per job. Each
+    distinct file and offset is looked up once, and so is each file's end.
     """
-    per_line = line_tokens(lines)
-    per_file = per_line.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("n_lines_file"), F.sum("n_words").alias("file_words"))
     running = running_totals(
-        per_line.withColumn("one", F.lit(1).cast("bigint")),
+        line_tokens(lines).withColumn("one", F.lit(1).cast("bigint")),
         partition_by=["file_id"], levels=[(chunk_of("line_no"), True)],
         order=[F.col("line_no")], sums=["one", "n_words"])
     line_events = running.select(
-        "file_id", (F.col("line_no") * 2 + 1).alias("_pos"), F.lit(None).cast("bigint").alias("job_id"),
+        "file_id", (F.col("line_no") * 2 + 1).alias("_pos"), F.lit(False).alias("_asked"),
         F.struct(F.col("one_running").alias("n"), F.col("n_words_running").alias("w")).alias("_state"))
     offset = F.coalesce(F.col("start_offset"), F.lit(-_OFFSET_BOUND))
     offset = F.least(F.greatest(offset, F.lit(-_OFFSET_BOUND)), F.lit(_OFFSET_BOUND))
-    job_events = jobs.select(
-        "file_id", (offset * 2).alias("_pos"), "job_id",
-        F.lit(None).cast("struct<n:bigint,w:bigint>").alias("_state"))
-    before = carry_forward(line_events.unionByName(job_events), partition_by=["file_id"],
-                           chunk=chunk_of("_pos", 2 * (1 << 16)), order="_pos",
-                           value="_state", out="_before").filter(F.col("job_id").isNotNull())
-    n_file = F.coalesce(F.col("n_lines_file"), F.lit(0))
-    return (jobs.join(before.select("job_id", "_before"), "job_id", "left")
-            .join(per_file, "file_id", "left")
-            .select("job_id", "file_id", "start_offset",
-                    n_file.cast("bigint").alias("n_lines_file"),
-                    (n_file - F.coalesce(F.col("_before.n"), F.lit(0))).cast("bigint").alias("n_lines_done"),
-                    (F.coalesce(F.col("file_words"), F.lit(0))
-                     - F.coalesce(F.col("_before.w"), F.lit(0))).cast("bigint").alias("n_words")))
+    placed = jobs.withColumn("_pos", offset * 2)
+    end = F.lit(2 * _OFFSET_BOUND)
+    asked = (placed.select("file_id", "_pos").union(placed.select("file_id", end)).distinct()
+             .select("file_id", "_pos", F.lit(True).alias("_asked"),
+                     F.lit(None).cast("struct<n:bigint,w:bigint>").alias("_state")))
+    found = carry_forward(line_events.unionByName(asked), partition_by=["file_id"],
+                          chunk=chunk_of("_pos", 2 * (1 << 16)), order="_pos",
+                          value="_state", out="_so_far").filter("_asked")
+    before = found.select("file_id", "_pos", F.col("_so_far").alias("_before"))
+    whole = found.filter(F.col("_pos") == end).select("file_id", F.col("_so_far").alias("_file"))
+
+    def known(name: str):
+        return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+
+    return (placed.join(before, ["file_id", "_pos"], "left").join(whole, "file_id", "left")
+            .select("job_id", "file_id", "start_offset", known("_file.n").alias("n_lines_file"),
+                    (known("_file.n") - known("_before.n")).alias("n_lines_done"),
+                    (known("_file.w") - known("_before.w")).alias("n_words")))
 
 
 WORD_COUNT_FROM_OFFSET_SQL = f"""
@@ -307,9 +310,8 @@ def run_running_word_count(spark: SparkSession, tables: str) -> DataFrame:
 
 def corpus_running_word_count(lines: DataFrame) -> DataFrame:
     """Running tokens over the whole corpus in ``(file_id, line_no)`` order with a gap-free position."""
-    out = running_totals(line_tokens(lines),
-                         levels=[(F.col("file_id"), True), (chunk_of("line_no"), True)],
-                         order=[F.col("line_no")], sums=["n_words"], position="position")
+    out = whole_table_totals(line_tokens(lines), order=[F.col("file_id"), F.col("line_no")],
+                             sums=["n_words"], position="position")
     return out.select("file_id", "line_no", F.col("position").cast("bigint").alias("position"),
                       F.col("n_words_running").cast("bigint").alias("running_words"))
 
@@ -327,15 +329,12 @@ def run_corpus_running_word_count(spark: SparkSession, tables: str) -> DataFrame
 
 def progress_marks(lines: DataFrame, every: int = 100) -> DataFrame:
     """Lines at which the file's tokens so far (before the line) are a multiple of ``every``."""
-    per_line = line_tokens(lines)
-    out = running_totals(per_line, partition_by=["file_id"], levels=[(chunk_of("line_no"), True)],
-                         order=[F.col("line_no")], sums=["n_words"], position="_pos")
-    sizes = per_line.groupBy("file_id").agg((F.count(F.lit(1)) - 1).alias("last_idx"))
+    out = running_totals(line_tokens(lines), partition_by=["file_id"], levels=[(chunk_of("line_no"), True)],
+                         order=[F.col("line_no")], sums=["n_words"], position="_pos", count="_lines")
     before = F.col("n_words_running") - F.col("n_words")
     return (out.filter(F.pmod(before, F.lit(every)) == 0)
-            .join(sizes, "file_id")
             .select("file_id", "line_no", (F.col("_pos") - 1).cast("bigint").alias("idx"),
-                    F.col("last_idx").cast("bigint").alias("last_idx"),
+                    (F.col("_lines") - 1).cast("bigint").alias("last_idx"),
                     before.cast("bigint").alias("words_before")))
 
 
@@ -398,9 +397,11 @@ def run_top_words(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of each file's vocabulary (relative standard deviation ``rsd``)."""
-    distinct = one_per_key(lines, LINE_KEY, "line")
-    exploded = distinct.select("file_id", F.explode_outer(tx.words("line")).alias("word"))
+    """HyperLogLog++ estimate of each file's vocabulary (relative standard deviation ``rsd``).
+
+    Repeated deliveries add no new word, so they needn't be dropped first.
+    """
+    exploded = lines.select("file_id", F.explode_outer(tx.words("line")).alias("word"))
     return exploded.groupBy("file_id").agg(
         F.approx_count_distinct("word", rsd).cast("bigint").alias("n_distinct"))
 
@@ -424,10 +425,17 @@ def run_line_length_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 # ------------------------------------------------------------------ validation
 
-def duplicate_line_deliveries(lines: DataFrame) -> DataFrame:
+def numbered_deliveries(lines: DataFrame) -> DataFrame:
+    """Every row with ``copy_no``, its place among the deliveries of its line, and ``extra`` for all but the first."""
+    by_time = Window.partitionBy(*LINE_KEY).orderBy("loaded_at")
+    return (lines.withColumn("copy_no", F.row_number().over(by_time))
+            .withColumn("extra", F.col("copy_no") > 1))
+
+
+def duplicate_line_deliveries(numbered: DataFrame) -> DataFrame:
     """``(file_id, line_no)`` pairs delivered more than once, with the number of copies."""
-    return (lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("copies"))
-            .filter(F.col("copies") > 1))
+    return (numbered.filter("extra").groupBy(*LINE_KEY)
+            .agg((F.count(F.lit(1)) + 1).alias("copies")))
 
 
 DUPLICATE_LINE_DELIVERIES_SQL = """
@@ -435,23 +443,11 @@ SELECT file_id, line_no, count(*)::BIGINT AS copies FROM text_lines GROUP BY ALL
 """
 
 
-def split_deliveries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean lines, extra copies): one row per line, and every further copy of it."""
-    numbered = lines.withColumn(
-        "_copy", F.row_number().over(Window.partitionBy(*LINE_KEY).orderBy("loaded_at")))
-    clean = numbered.filter(F.col("_copy") == 1).drop("_copy")
-    extra = numbered.filter(F.col("_copy") > 1).withColumnRenamed("_copy", "copy_no")
-    return clean, extra
-
-
 def run_duplicate_line_deliveries(spark: SparkSession, tables: str) -> DataFrame:
-    """Report repeated deliveries and quarantine the extra copies apart from the clean lines."""
-    lines = read_table(spark, tables, "text_lines")
-    out = run_dir(spark, "duplicate_line_deliveries")
-    clean, extra = split_deliveries(lines)
-    write_table(clean, f"{out}/clean_lines")
-    write_table(extra, f"{out}/quarantine")
-    return write_table(duplicate_line_deliveries(lines), f"{out}/report")
+    """Write clean lines and extra copies apart, in one pass, and report the repeated deliveries."""
+    deliveries = write_table(numbered_deliveries(read_table(spark, tables, "text_lines")),
+                             f"{run_dir(spark, 'duplicate_line_deliveries')}/deliveries", ["extra"])
+    return duplicate_line_deliveries(deliveries)
 
 
 def line_anomalies(lines: DataFrame) -> DataFrame:
@@ -523,47 +519,45 @@ FROM (SELECT file_id, path, {_LINES_OF_BODY_SQL} AS a FROM text_files)
 """
 
 
+def run_text_file_word_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Count every file of the table of whole files and write per-file totals."""
+    return write_table(file_body_counts(read_table(spark, tables, "text_files")),
+                       f"{run_dir(spark, 'text_file_word_count')}/file_totals")
+
+
 def count_text_folder(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per-file lines and tokens of files read whole from a folder, keyed through ``manifest``.
 
-    ``files`` has ``(path, body)``; ``manifest`` maps ``path`` to ``file_id``.
-    Files of the manifest that were not read count as empty.
+    ``files`` has ``(path, body)``; ``manifest`` maps ``path`` to ``file_id``. A file
+    of the manifest that was not read fails the job.
     """
     counted = file_body_counts(files.withColumn("file_id", F.lit(None).cast("bigint")))
+    missing = F.raise_error(F.concat(F.lit("listed but not read: "), F.col("path"))).cast("bigint")
     return (manifest.select("file_id", "path")
             .join(counted.select("path", "n_lines", "n_words"), "path", "left")
-            .select("file_id", "path", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
-                    F.coalesce("n_words", F.lit(0)).cast("bigint").alias("n_words")))
+            .select("file_id", "path", F.coalesce("n_lines", missing).alias("n_lines"), "n_words"))
+
 
+# ------------------------------------------------------------------ load sessions
 
-def run_text_file_word_count(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
-    """Count a folder of raw text files (read whole, explicit schema) and write per-file totals."""
-    from countwise.sources.textfiles import read_text_folder
-    result = count_text_folder(read_text_folder(spark, folder), manifest)
-    return write_table(result, f"{run_dir(spark, 'text_file_word_count')}/file_totals")
+def load_buckets(per_line: DataFrame, gap_minutes: int) -> DataFrame:
+    """Tokens per file and stretch of loading time; ``per_line`` has each line once."""
+    return session_buckets(per_line, "file_id", "loaded_at", "n_words", gap_minutes * 60)
 
 
-# ------------------------------------------------------------------ load sessions
+def load_sessions(buckets: DataFrame, gap_minutes: int) -> DataFrame:
+    return (sessions_of(buckets, "file_id", gap_minutes * 60)
+            .withColumnsRenamed({"total": "n_words", "cumulative": "cumulative_words"}))
+
 
 def idle_flush(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Per file, load sessions closed by ``gap_minutes`` without new lines, with session and cumulative tokens.
 
-    Sessions are on event time (``loaded_at``), so a late line joins the session
-    its time falls in, as an event-time session window of a stream would.
+    Sessions are on event time (``loaded_at``), so a late line joins the session its
+    time falls in. ``streaming.word_streams`` keeps the same report current as lines arrive.
     """
     per_line = one_per_key(lines, LINE_KEY, "loaded_at", tx.tokens("line").alias("n_words"))
-    sessions = gap_sessions(per_line, partition_by=["file_id"], time_col="loaded_at",
-                            tie_col="line_no", gap_seconds=gap_minutes * 60)
-    per_session = sessions.groupBy("file_id", "session_start").agg(
-        F.sum("n_words").alias("n_words"), F.max("loaded_at").alias("_last"))
-    out = running_totals(per_session, partition_by=["file_id"],
-                         levels=[(chunk_of(F.unix_micros("session_start"), 86_400_000_000), True)],
-                         order=[F.col("session_start")], sums=["n_words"])
-    return out.select(
-        "file_id", "session_start",
-        (F.col("_last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
-        F.col("n_words").cast("bigint").alias("n_words"),
-        F.col("n_words_running").cast("bigint").alias("cumulative_words"))
+    return load_sessions(load_buckets(per_line, gap_minutes), gap_minutes)
 
 
 IDLE_FLUSH_SQL = f"""

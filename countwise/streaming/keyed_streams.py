@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.operators.sinks import committed_versions, version_path, write_version
-from countwise.plans.inventory_jobs import replay_inventory
+from countwise.plans.inventory_jobs import accepted, replay_inventory
 from countwise.plans.registry_jobs import changes
-from countwise.plans.request_jobs import guitar_commands, player_commands
+from countwise.plans.request_jobs import GUITAR_HOST, guitar_commands, routed_player_rows
 from countwise.session import run_dir
 from countwise.sources.tables import GUITARS, PLAYERS, read_table, read_table_stream
 from countwise.streaming.runner import drain, latest, merge_per_batch
@@ -18,12 +18,12 @@ def stream_player_registry(spark: SparkSession, players: DataFrame, log: DataFra
                            state: str) -> DataFrame:
     """Registry kept current by a streaming ``max_by`` per nickname over its commands.
 
-    The state keeps each nickname's latest command, removes included, so a
+    The state is one row per nickname, its latest command, removes included, so a
     replayed or late older add compares lower on ``req_id`` and cannot revive a
     newer remove. Each batch upserts the nicknames it changed into the previous
     registry version; removed nicknames are deleted.
     """
-    latest_change = (changes(player_commands(log)).groupBy("nickname")
+    latest_change = (changes(routed_player_rows(log)).groupBy("nickname")
                      .agg(F.max_by("state", "req_id").alias("s"))
                      .select("nickname", F.col("s.present").alias("present"),
                              F.col("s.character_class").alias("character_class"),
@@ -42,27 +42,66 @@ def run_stream_player_registry(spark: SparkSession, tables: str) -> DataFrame:
                                   run_dir(spark, "stream_player_registry"))
 
 
+# Every request comes after the first version and before the end of an empty batch.
+BEFORE_ALL, AFTER_ALL = -(1 << 63), (1 << 63) - 1
+
+
+class InventoryVersions:
+    """Inventory versions below ``root``, one per batch, right in any order of arrival.
+
+    Beside version ``n + 1`` stand the changes of batch ``n`` and a mark: the batch's
+    lowest request and the highest one of all so far. If a batch holds requests from
+    before the newest version's highest, it starts from the last version that has none
+    of the requests to be applied after it, and replays the kept changes from there. A
+    retried batch writes the same version again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def begin(self, guitars: DataFrame) -> None:
+        """Write the starting inventory, unless an earlier run did."""
+        if not committed_versions(self.spark, f"{self.root}/marks"):
+            write_version(guitars, f"{self.root}/inventory", 0)
+            self._mark(0, AFTER_ALL, BEFORE_ALL)
+
+    def _mark(self, version: int, lowest: int, highest: int) -> None:
+        mark = self.spark.createDataFrame([(lowest, highest)], "lowest long, highest long")
+        write_version(mark.coalesce(1), f"{self.root}/marks", version)
+
+    def _marked(self, version: int) -> tuple[int, int]:
+        return tuple(self.spark.read.parquet(version_path(f"{self.root}/marks", version)).first())
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        changes = accepted(guitar_commands(batch), "create_guitar", "add_quantity")
+        write_version(changes, f"{self.root}/changes", batch_id)
+        kept = self.spark.read.schema(changes.schema)
+        span = kept.parquet(version_path(f"{self.root}/changes", batch_id)).agg(
+            F.coalesce(F.min("req_id"), F.lit(AFTER_ALL)), F.coalesce(F.max("req_id"), F.lit(BEFORE_ALL))).first()
+        start, low = batch_id, span[0]
+        lowest, highest = newest = self._marked(start)
+        while highest >= low:
+            start, low = start - 1, min(low, lowest)
+            lowest, highest = self._marked(start)
+        base = self.spark.read.schema(GUITARS).parquet(version_path(f"{self.root}/inventory", start))
+        replayed = kept.parquet(*[version_path(f"{self.root}/changes", n) for n in range(start, batch_id + 1)])
+        write_version(replay_inventory(base, replayed), f"{self.root}/inventory", batch_id + 1)
+        self._mark(batch_id + 1, span[0], max(span[1], newest[1]))
+
+
 def stream_guitar_inventory(spark: SparkSession, guitars: DataFrame, log: DataFrame,
                             state: str) -> DataFrame:
-    """Inventory kept current batch by batch; batch ``n`` turns version ``n`` into version ``n + 1``.
+    """Inventory kept current batch by batch; batch ``n`` makes version ``n + 1``.
 
     Requests are de-duplicated on ``req_id`` across batches (a create must not
-    run twice). Within a batch, commands apply in ``req_id`` order with the same
-    replay as the batch job; batches must arrive in ``req_id`` order, which the
-    file source gives when log files are named in arrival order. A retried batch
-    rewrites the same version from the same input.
+    run twice) and apply in ``req_id`` order, whatever order they arrive in.
     """
-    root = f"{state}/inventory"
-    write_version(guitars, root, 0)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in committed_versions(spark, root) if v <= batch_id]
-        previous = spark.read.schema(GUITARS).parquet(version_path(root, earlier[-1]))
-        write_version(replay_inventory(previous, guitar_commands(batch)), root, batch_id + 1)
-
-    deduped = log.dropDuplicates(["req_id"])
-    drain(deduped.writeStream.foreachBatch(apply), f"{state}/checkpoint")
-    return latest(spark, root, GUITARS)
+    versions = InventoryVersions(spark, state)
+    versions.begin(guitars)
+    requests = log.filter(F.col("host") == GUITAR_HOST).dropDuplicates(["req_id"])
+    drain(requests.writeStream.foreachBatch(versions.apply), f"{state}/checkpoint")
+    return latest(spark, f"{state}/inventory", GUITARS)
 
 
 def run_stream_guitar_inventory(spark: SparkSession, tables: str) -> DataFrame:

@@ -40,6 +40,13 @@ def merge_per_batch(root: str, keys: list[str], initial: DataFrame | None = None
     ``present`` column is false are deleted instead (tombstones).
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # used twice below; computed again, it would update the state twice
+        try:
+            merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         earlier = [v for v in committed_versions(spark, root) if v <= batch_id]
         if earlier:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from countwise.functions import text as tx
-from countwise.plans.text_jobs import file_body_counts
+from countwise.plans.text_jobs import file_body_counts, load_buckets, load_sessions
 from countwise.session import run_dir
 from countwise.sources.tables import read_table_stream
 from countwise.streaming.runner import drain, latest, merge_per_batch, version_per_batch
@@ -27,6 +27,11 @@ SENTENCE_TOTALS = T.StructType([T.StructField("n_sentences", T.LongType()),
 FILE_PROGRESS = T.StructType([T.StructField("file_id", T.LongType()),
                               T.StructField("lines_done", T.LongType()),
                               T.StructField("n_words", T.LongType())])
+LOAD_BUCKETS = T.StructType([T.StructField("file_id", T.LongType()),
+                             T.StructField("bucket", T.LongType()),
+                             T.StructField("first", T.TimestampType()),
+                             T.StructField("last", T.TimestampType()),
+                             T.StructField("total", T.LongType())])
 
 
 def distinct_line_tokens(lines: DataFrame) -> DataFrame:
@@ -125,7 +130,7 @@ def run_resumable_word_count(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_file_word_count(spark: SparkSession, files: DataFrame, state: str) -> DataFrame:
     """Count each arriving file once; the output is an append-only table with exactly-once writes."""
-    counts = file_body_counts(files.dropDuplicates(["file_id"])).select("file_id", "n_lines", "n_words")
+    counts = file_body_counts(files).select("file_id", "n_lines", "n_words").dropDuplicates(["file_id"])
     drain(counts.writeStream.outputMode("append").format("parquet").option("path", f"{state}/counts"),
           f"{state}/checkpoint")
     return spark.read.schema(counts.schema).parquet(f"{state}/counts")
@@ -134,3 +139,22 @@ def stream_file_word_count(spark: SparkSession, files: DataFrame, state: str) ->
 def run_stream_file_word_count(spark: SparkSession, tables: str) -> DataFrame:
     return stream_file_word_count(spark, read_table_stream(spark, tables, "text_files"),
                                   run_dir(spark, "stream_file_word_count"))
+
+
+def stream_idle_flush(spark: SparkSession, lines: DataFrame, state: str, gap_minutes: int = 30) -> DataFrame:
+    """Load sessions of every file, kept current as lines arrive, however late.
+
+    The stream keeps tokens per file and stretch of loading time, where a late line
+    just adds to its stretch; the report joins neighbouring stretches into sessions.
+    """
+    per_line = (lines.select("file_id", "line_no", "loaded_at", tx.tokens("line").alias("n_words"))
+                .dropDuplicates(["file_id", "line_no"]))
+    drain(load_buckets(per_line, gap_minutes).writeStream.outputMode("update")
+          .foreachBatch(merge_per_batch(f"{state}/buckets", ["file_id", "bucket"])), f"{state}/checkpoint")
+    found = latest(spark, f"{state}/buckets", LOAD_BUCKETS)
+    return load_sessions(found if found is not None else spark.createDataFrame([], LOAD_BUCKETS), gap_minutes)
+
+
+def run_stream_idle_flush(spark: SparkSession, tables: str) -> DataFrame:
+    return stream_idle_flush(spark, read_table_stream(spark, tables, "text_lines"),
+                             run_dir(spark, "idle_flush"))

@@ -4,7 +4,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from countwise.operators.ordered import carry_forward, chunk_of, gap_sessions, running_totals
+from countwise.operators.ordered import carry_forward, chunk_of, running_totals, whole_table_totals
+from countwise.operators.sessions import session_buckets, sessions_of
 
 keys = st.lists(st.tuples(st.integers(0, 3), st.integers(-20, 60), st.integers(-5, 5)),
                 min_size=0, max_size=60, unique_by=lambda t: (t[0], t[1]))
@@ -53,19 +54,33 @@ def test_carry_forward_is_as_of_lookup(spark, data):
 
 
 @settings(max_examples=20, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 1), st.integers(0, 5000)), min_size=1, max_size=40))
-def test_gap_sessions_match_sequential_rule(spark, data):
-    rows = [(k, i, t) for i, (k, t) in enumerate(data)]
-    df = (spark.createDataFrame(rows, "k long, id long, t long")
-          .withColumn("ts", F.timestamp_seconds("t")))
-    out = gap_sessions(df, partition_by=["k"], time_col="ts", tie_col="id", gap_seconds=300,
-                       chunk_seconds=700)
-    got = {r.id: int(r.session_start.timestamp()) for r in out.collect()}
-    for k in {k for k, _, _ in rows}:
-        mine = sorted((t, i) for kk, i, t in rows if kk == k)
-        start, prev = None, None
-        for t, i in mine:
-            if prev is None or t - prev > 300:
-                start = t
-            assert got[i] == start
-            prev = t
+@given(st.lists(st.tuples(st.integers(0, 1), st.integers(0, 5000)), max_size=40))
+def test_sessions_match_sequential_rule(spark, data):
+    df = (spark.createDataFrame(data, "k long, t long")
+          .select("k", F.timestamp_seconds("t").alias("ts"), F.lit(1).alias("one")))
+    out = sessions_of(session_buckets(df, "k", "ts", "one", 300), "k", 300)
+    got = sorted((r.k, int(r.session_start.timestamp()), int(r.session_end.timestamp()), r.total, r.cumulative)
+                 for r in out.collect())
+    expected = []
+    for k in {k for k, _ in data}:
+        times = sorted(t for kk, t in data if kk == k)
+        starts = [i for i, t in enumerate(times) if i == 0 or t - times[i - 1] > 300]
+        for a, b in zip(starts, starts[1:] + [len(times)]):
+            expected.append((k, times[a], times[b - 1] + 300, b - a, b))
+    assert got == sorted(expected)
+
+
+@settings(max_examples=20, deadline=None)
+@given(keys)
+def test_whole_table_totals_match_brute_force(spark, data):
+    df = spark.createDataFrame(data, "k long, o long, v long").repartition(3)
+    out = whole_table_totals(df, order=[F.col("k").desc(), F.col("o")], sums=["v"], position="pos")
+    got = sorted((r.pos, r.k, r.o, r.v_running) for r in out.collect())
+    order = sorted(data, key=lambda t: (-t[0], t[1]))
+    assert got == [(i + 1, k, o, sum(v for _, _, v in order[: i + 1])) for i, (k, o, _) in enumerate(order)]
+
+
+def test_partition_row_counts(spark):
+    df = spark.createDataFrame([(1, 1), (1, 9), (2, 5)], "k long, o long")
+    out = running_totals(df, partition_by=["k"], levels=[(chunk_of("o", 4), True)], order=[F.col("o")], count="n")
+    assert sorted((r.k, r.o, r.n) for r in out.collect()) == [(1, 1, 2), (1, 9, 2), (2, 5, 1)]

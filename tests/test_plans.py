@@ -43,6 +43,13 @@ def test_per_file_running_total_never_uses_a_single_partition_for_rows(spark, ta
     assert "SinglePartition" not in p
 
 
+def test_word_counts_from_offsets_and_progress_marks_scan_the_text_once(spark, tables):
+    lines = read_table(spark, tables, "text_lines")
+    for df in (text_jobs.progress_marks(lines),
+               text_jobs.word_count_from_offset(read_table(spark, tables, "count_jobs"), lines)):
+        assert "text_lines" not in plan(df)  # only the checkpoint of the counted lines is read
+
+
 def test_request_routing_has_no_python(spark, tables):
     p = plan(guitar_commands(read_table(spark, tables, "http_requests")))
     assert "Python" not in p

@@ -132,6 +132,41 @@ def test_registry_replays_match_sequential_model(spark, folder):
     assert [(r.nickname, r.level) for r in got] == [(p["nickname"], p["level"]) for p in top]
 
 
+def _tuples(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_inventory_reports_match_sequential_model(spark, folder):
+    guitars = pq.read_table(f"{folder}/guitars.parquet").to_pylist()
+    commands = m.routed_log(_log(folder), rj.GUITAR_HOST, m.route_guitar)
+    final = [tuple(g.values()) for g in m.replay_guitars(guitars, commands)[0].values()]
+    assert _tuples(inv.run_list_guitars(spark, folder)) == sorted(g[1:] for g in final)
+    assert _tuples(inv.run_guitars_in_stock(spark, folder)) == sorted(g[1:] for g in final if g[3] > 0)
+    assert _tuples(inv.run_guitars_out_of_stock(spark, folder)) == sorted(g[1:] for g in final if g[3] == 0)
+    makes = {g[1]: [x[3] for x in final if x[1] == g[1]] for g in final}
+    assert _tuples(inv.run_stock_by_make(spark, folder)) == sorted(
+        (k, len(q), sum(q), sum(x > 0 for x in q), sum(x == 0 for x in q)) for k, q in makes.items())
+    added = [(c["id"], c["quantity"]) for _, c in commands if c["command"] == "add_quantity" and c["status"] == 200]
+    assert _tuples(inv.run_adjust_quantity(spark, folder)) == sorted(
+        (g["id"], g["make"], g["model"], g["quantity"] + sum(q for i, q in added if i == g["id"])) for g in guitars)
+
+
+def test_registry_reports_match_sequential_model(spark, folder):
+    players = pq.read_table(f"{folder}/players.parquet").to_pylist()
+    commands = m.routed_log(_log(folder), rj.PLAYER_HOST, m.route_player)
+    final = [tuple(p.values()) for p in m.replay_players(players, commands)[0].values()]
+    assert _tuples(reg.run_list_players(spark, folder)) == sorted(final)
+    some = final[0][1]
+    assert _tuples(reg.run_players_by_class(spark, folder, some)) == sorted(p for p in final if p[1] == some)
+    levels = {p[1]: [x[2] for x in final if x[1] == p[1]] for p in final}
+    assert _tuples(reg.run_players_per_class(spark, folder)) == sorted(
+        (k, len(v), pytest.approx(sum(v) / len(v))) for k, v in levels.items())
+    only_adds = m.replay_players(players, [c for c in commands if c[1]["command"] == "add_player"])[0]
+    assert _tuples(reg.run_upsert_by_key(spark, folder)) == sorted(tuple(p.values()) for p in only_adds.values())
+    only_removes = m.replay_players(players, [c for c in commands if c[1]["command"] == "remove_player"])[0]
+    assert _tuples(reg.run_delete_by_key(spark, folder)) == sorted(tuple(p.values()) for p in only_removes.values())
+
+
 def test_json_decode_jobs_match_model(spark, folder):
     log = {r["req_id"]: r for r in _log(folder)}
     from countwise.sources.tables import read_table

@@ -84,9 +84,26 @@ def test_registry_stream_ignores_arrival_order(spark, tables):
     assert rows(got) == rows(registry_jobs.replay_registry(players, player_commands(log)))
 
 
-def test_inventory_stream_in_request_order_with_replayed_rows(spark, tables):
+def test_registry_stream_keeps_one_state_row_per_nickname(spark, tables):
     log = read_table(spark, tables, "http_requests")
-    folder = _split_into_files(log, _scratch(spark, "log"), "req_id", 4)
+    folder = _scratch(spark, "log-state")
+    log.coalesce(1).write.parquet(folder)
+    state = _scratch(spark, "reg-state")
+    keyed_streams.stream_player_registry(spark, read_table(spark, tables, "players"),
+                                         _stream(spark, folder, HTTP_REQUESTS), state)
+    kept = spark.read.format("statestore").load(f"{state}/checkpoint").count()
+    assert kept == registry_jobs.changes(player_commands(log)).select("nickname").distinct().count()
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2, 3], [3, 2, 1, 0], [1, 3, 0, 2]])
+def test_inventory_stream_in_any_arrival_order_with_replayed_rows(spark, tables, order):
+    log = read_table(spark, tables, "http_requests")
+    folder = _scratch(spark, "log")
+    size = log.agg(F.max("req_id")).first()[0] // 4 + 1
+    for n, part in enumerate(order):
+        # neighbouring parts overlap: some requests of a part arrive with the first one
+        here = F.when(F.col("req_id") % 11 == 0, order[0]).otherwise(F.floor(F.col("req_id") / size))
+        log.filter(here == part).coalesce(1).write.parquet(f"{folder}/part-{n:04d}")
     log.filter(F.col("req_id") % 5 == 0).coalesce(1).write.parquet(f"{folder}/part-9999")
     guitars = read_table(spark, tables, "guitars")
     got = keyed_streams.stream_guitar_inventory(spark, guitars, _stream(spark, folder, HTTP_REQUESTS),
@@ -124,3 +141,21 @@ def test_hourly_alert_counts_stream_counts_late_alerts(spark, tables):
     got = flow_streams.stream_alert_counts_by_hour(spark, _stream(spark, folder, PAGER_EVENTS),
                                                    _scratch(spark, "hourly"))
     assert rows(got) == rows(alert_jobs.alert_counts_by_hour(events))
+
+
+def test_load_sessions_stream_counts_late_lines(spark, tables):
+    lines = read_table(spark, tables, "text_lines")
+    # dealt by line number, so later files hold lines loaded before those of earlier ones
+    folder = _split_into_files(lines, _scratch(spark, "sessions"), "line_no", 3, reverse=True)
+    lines.limit(50).coalesce(1).write.parquet(f"{folder}/part-9999")
+    got = word_streams.stream_idle_flush(spark, _stream(spark, folder, TEXT_LINES), _scratch(spark, "flush"))
+    assert rows(got) == rows(text_jobs.idle_flush(lines))
+
+
+def test_file_count_stream_counts_each_file_once(spark, tables):
+    files = read_table(spark, tables, "text_files")
+    folder = _scratch(spark, "files")
+    files.coalesce(1).write.parquet(f"{folder}/part-0")
+    files.limit(5).coalesce(1).write.parquet(f"{folder}/part-1")
+    got = word_streams.stream_file_word_count(spark, _stream(spark, folder, files.schema), _scratch(spark, "fwc"))
+    assert rows(got) == rows(text_jobs.file_body_counts(files).select("file_id", "n_lines", "n_words").distinct())
