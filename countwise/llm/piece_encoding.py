@@ -29,7 +29,9 @@ _NONE = np.iinfo(np.int32).max
 _SHIFT = 22  # symbols are below 2 ** 22
 _SEGMENT = re.compile(" +[^ ]+| +$")
 _WIDTHS = (6, 9, 12, 16, 24, 64)
-_REMEMBERED = 250_000
+_REMEMBERED = 150_000
+_CELLS = 300_000  # symbols merged at once
+_TEXTS = 500
 
 
 class MergeTable:
@@ -170,7 +172,7 @@ class PieceEncoder:
         for width in _WIDTHS:
             chosen = np.flatnonzero(~done & (lengths <= width))
             done[chosen] = True
-            for some in np.array_split(chosen, len(chosen) // 20_000 + 1):
+            for some in np.array_split(chosen, len(chosen) * width // _CELLS + 1):
                 if not len(some):
                     continue
                 text = "".join(_SPACE + words[i] for i in some).replace(" ", _SPACE)
@@ -239,8 +241,8 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for at in range(0, whole.num_rows, _TEXTS):
+                batch = whole.slice(at, _TEXTS)
                 ids = encoder.value.encode(batch["text"].to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(ids, pa.binary()), pa.array(encoder.value.decode(ids), pa.string())],
