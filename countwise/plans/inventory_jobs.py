@@ -13,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countwise.operators.basic import one_per_key
 from countwise.operators.ordered import chunk_of, running_totals
 from countwise.operators.sinks import read_latest, write_table, write_version
 from countwise.plans.request_jobs import guitar_commands
 from countwise.session import run_dir
 from countwise.sources.tables import GUITARS, read_table
 
+# Snapshot rows sort before every logged command.
+BEFORE_LOG = -(1 << 62)
 GUITAR_COLS = ["id", "make", "model", "quantity"]
 
 
@@ -101,6 +104,41 @@ def lookup_guitars(guitars: DataFrame, commands: DataFrame) -> DataFrame:
         F.when(found, F.col("quantity") + F.col("v_running")).cast("bigint").alias("quantity"))
 
 
+def stockouts(guitars: DataFrame, commands: DataFrame, received: DataFrame) -> DataFrame:
+    """Each stretch of the log in which a guitar's stock was 0 or less, and the lookups of it meanwhile.
+
+    ``received`` gives ``received_at`` of each ``req_id``. A stretch begins where the stock
+    falls to 0 or less and ends where it rises above, so only those requests and the lookups
+    are put in order. What was out of stock in the snapshot has no first request.
+    """
+    now, added = F.col("quantity_after"), F.when(F.col("command") == "add_quantity", F.col("quantity"))
+    moves = (stock_history(guitars, commands)
+             .join(commands.select("req_id", "command", "quantity"), "req_id")
+             .withColumn("was_out", F.coalesce(now - added <= 0, F.lit(False)))
+             .filter((now <= 0) != F.col("was_out"))
+             .join(received, "req_id")
+             .select("id", "req_id", "received_at", F.when(now <= 0, "begin").otherwise("end").alias("event")))
+    before = guitars.filter("quantity <= 0").select(
+        "id", F.lit(BEFORE_LOG).alias("req_id"), F.lit(None).cast("timestamp").alias("received_at"),
+        F.lit("begin").alias("event"))
+    finds = accepted(commands, "find_guitar").select(
+        "id", "req_id", F.lit(None).cast("timestamp").alias("received_at"), F.lit("find").alias("event"))
+    event = F.col("event")
+    numbered = running_totals(
+        moves.unionByName(before).unionByName(finds).withColumns(
+            {"begun": (event == "begin").cast("int"), "ended": (event == "end").cast("int")}),
+        partition_by=["id"], levels=[(chunk_of("req_id"), True)], order=[F.col("req_id")], sums=["begun", "ended"])
+    out = F.col("begun_running") > F.col("ended_running")
+    begin = (event == "begin") & (F.col("req_id") != BEFORE_LOG)
+    return (numbered.filter(out | (event == "end"))
+            .groupBy("id", F.col("begun_running").cast("bigint").alias("stockout"))
+            .agg(F.max(F.when(begin, F.col("req_id"))).alias("from_req_id"),
+                 F.max(F.when(event == "end", F.col("req_id"))).alias("to_req_id"),
+                 F.max(F.when(begin, F.col("received_at"))).alias("started_at"),
+                 F.max(F.when(event == "end", F.col("received_at"))).alias("ended_at"),
+                 F.count_if(event == "find").alias("n_lookups")))
+
+
 def stock_by_make(inventory: DataFrame) -> DataFrame:
     q = F.col("quantity")
     return inventory.groupBy("make").agg(
@@ -145,6 +183,11 @@ def run_lookup_guitars(spark: SparkSession, tables: str) -> DataFrame:
     return lookup_guitars(*_inputs(spark, tables))
 
 
+def run_guitar_stockouts(spark: SparkSession, tables: str) -> DataFrame:
+    received = one_per_key(read_table(spark, tables, "http_requests"), ["req_id"], "received_at")
+    return stockouts(*_inputs(spark, tables), received)
+
+
 def _replayed(spark: SparkSession, tables: str) -> DataFrame:
     return replay_inventory(*_inputs(spark, tables))
 

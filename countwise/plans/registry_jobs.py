@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.operators.basic import top_k
-from countwise.operators.ordered import carry_forward, chunk_of
+from countwise.operators.ordered import carry_forward, chunk_of, running_totals
 from countwise.operators.sinks import read_latest, write_table, write_version
 from countwise.plans.request_jobs import player_commands
 from countwise.session import run_dir
@@ -79,6 +79,26 @@ def lookup_players(players: DataFrame, commands: DataFrame) -> DataFrame:
         F.when(found, F.col("_at.level")).alias("level"))
 
 
+def record_history(players: DataFrame, commands: DataFrame) -> DataFrame:
+    """Every version of every player's record, with the requests that began and ended it.
+
+    A version stands until the nickname's next change. Those without ``to_req_id`` are the
+    registry after the log; any earlier registry is ``from_req_id <= r < to_req_id``.
+    """
+    steps = snapshot_states(players).unionByName(changes(commands)).withColumns(
+        {"version": F.col("state.present").cast("int"), "back": -F.col("req_id")})
+    chunk = chunk_of("req_id")
+    numbered = running_totals(steps, partition_by=["nickname"], levels=[(chunk, True)], order=[F.col("req_id")],
+                              sums=["version"])
+    # Seen from the end of the log, the next change is the latest one so far.
+    followed = running_totals(numbered, partition_by=["nickname"], levels=[(chunk, False)],
+                              order=[F.col("req_id").desc()], maxes=["back"], exclusive=True)
+    return followed.filter("state.present").select(
+        "nickname", F.col("version_running").cast("bigint").alias("version"), "state.character_class", "state.level",
+        F.when(F.col("req_id") != SNAPSHOT_ORDER, F.col("req_id")).alias("from_req_id"),
+        (-F.col("back_running")).alias("to_req_id"))
+
+
 def players_per_class(registry: DataFrame) -> DataFrame:
     return registry.groupBy("character_class").agg(
         F.count(F.lit(1)).alias("n_players"), F.avg("level").cast("double").alias("avg_level"))
@@ -131,6 +151,10 @@ def run_lookup_players(spark: SparkSession, tables: str) -> DataFrame:
     return lookup_players(*_inputs(spark, tables))
 
 
+def run_player_record_history(spark: SparkSession, tables: str) -> DataFrame:
+    return record_history(*_inputs(spark, tables))
+
+
 def run_players_by_class(spark: SparkSession, tables: str, character_class: str = "Warrior") -> DataFrame:
     return _replayed(spark, tables).filter(F.col("character_class") == character_class)
 

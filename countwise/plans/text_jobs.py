@@ -12,7 +12,7 @@ named after the tables, sits next to the jobs it checks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countwise.functions import text as tx
@@ -380,6 +380,32 @@ def run_word_frequencies(spark: SparkSession, tables: str) -> DataFrame:
     return word_frequencies(read_table(spark, tables, "text_lines"))
 
 
+def word_weights(counts: DataFrame, n_files: Column) -> DataFrame:
+    """Weight ``n`` occurrences of each word in each file by how rare the word is among ``n_files`` files.
+
+    ``counts`` has one row per ``file_id`` and ``word``. A word that every file holds weighs 0.
+    """
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    return counts.join(spread, "word").select(
+        "file_id", "word", "n", "n_files", (F.col("n") * F.ln(n_files / F.col("n_files"))).alias("weight"))
+
+
+FILE_WORD_WEIGHTS_SQL = f"""
+WITH c AS (SELECT file_id, word, count(*)::BIGINT AS n FROM {_WORD_ROWS_SQL} GROUP BY ALL),
+     s AS (SELECT word, count(*)::BIGINT AS n_files FROM c GROUP BY word)
+SELECT file_id, word, n, n_files, n * ln((SELECT count(DISTINCT file_id) FROM text_lines) / n_files) AS weight
+FROM c JOIN s USING (word)
+"""
+
+
+def run_file_word_weights(spark: SparkSession, tables: str) -> DataFrame:
+    """The words that set each file apart. Counts are kept as a table, so the text is split once."""
+    lines = read_table(spark, tables, "text_lines")
+    counts = write_table(line_words(lines).groupBy("file_id", "word").agg(F.count(F.lit(1)).alias("n")),
+                         f"{run_dir(spark, 'file_word_weights')}/counts")
+    return word_weights(counts, lines.agg(F.count_distinct("file_id")).scalar())
+
+
 def top_words(lines: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words, ties by word in code-point order, with rank 1..k."""
     ranked = top_k(word_frequencies(lines), k, [F.col("n").desc(), F.col("word").asc()])

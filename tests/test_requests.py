@@ -167,6 +167,44 @@ def test_registry_reports_match_sequential_model(spark, folder):
     assert _tuples(reg.run_delete_by_key(spark, folder)) == sorted(tuple(p.values()) for p in only_removes.values())
 
 
+def test_stockouts_match_sequential_model(spark, folder):
+    received = {r["req_id"]: r["received_at"] for r in _log(folder)}
+    stock = {g["id"]: g["quantity"] for g in pq.read_table(f"{folder}/guitars.parquet").to_pylist()}
+    found = {i: [[None, None, 0]] for i, q in stock.items() if q <= 0}
+    for req_id, c in m.routed_log(_log(folder), rj.GUITAR_HOST, m.route_guitar):
+        i, was = c["id"], stock.get(c["id"], 1)
+        if c["status"] == 200 and c["command"] == "create_guitar":
+            i, was = max(stock, default=-1) + 1, 1
+            stock[i] = c["quantity"]
+        elif c["status"] == 200 and c["command"] == "add_quantity" and i in stock:
+            stock[i] += c["quantity"]
+        elif c["status"] == 200 and c["command"] == "find_guitar" and was <= 0:
+            found[i][-1][2] += 1
+        if i in stock and stock[i] <= 0 < was:
+            found.setdefault(i, []).append([req_id, None, 0])
+        elif i in stock and was <= 0 < stock[i]:
+            found[i][-1][1] = req_id
+    expected = {(i, n): (a, b, received.get(a), received.get(b), k)
+                for i, some in found.items() for n, (a, b, k) in enumerate(some, 1)}
+    got = inv.run_guitar_stockouts(spark, folder).toArrow().to_pylist()
+    assert {tuple(r.values())[:2]: tuple(r.values())[2:] for r in got} == expected and len(got) == len(expected)
+
+
+def test_record_history_matches_sequential_model(spark, folder):
+    versions = {p["nickname"]: [[p["character_class"], p["level"], None, None]]
+                for p in pq.read_table(f"{folder}/players.parquet").to_pylist()}
+    for req_id, c in m.routed_log(_log(folder), rj.PLAYER_HOST, m.route_player):
+        if c["status"] == 200 and c["command"] in ("add_player", "remove_player"):
+            own = versions.setdefault(c["nickname"], [])
+            if own and own[-1][3] is None:
+                own[-1][3] = req_id
+            if c["command"] == "add_player":
+                own.append([c["character_class"], c["level"], req_id, None])
+    expected = {(name, n, *v) for name, own in versions.items() for n, v in enumerate(own, 1)}
+    got = [tuple(r) for r in reg.run_player_record_history(spark, folder).collect()]
+    assert set(got) == expected and len(got) == len(expected)
+
+
 def test_json_decode_jobs_match_model(spark, folder):
     log = {r["req_id"]: r for r in _log(folder)}
     from countwise.sources.tables import read_table

@@ -26,6 +26,7 @@ CASES = [
     (text.run_duplicate_line_deliveries, text.DUPLICATE_LINE_DELIVERIES_SQL),
     (text.run_line_anomalies, text.LINE_ANOMALIES_SQL),
     (text.run_word_frequencies, text.WORD_FREQUENCIES_SQL),
+    (text.run_file_word_weights, text.FILE_WORD_WEIGHTS_SQL),
     (text.run_top_words, text.TOP_WORDS_SQL),
     (text.run_top_lines_by_words, text.TOP_LINES_BY_WORDS_SQL),
     (text.run_hourly_word_totals, text.HOURLY_WORD_TOTALS_SQL),
