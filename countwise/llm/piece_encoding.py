@@ -29,7 +29,7 @@ _NONE = np.iinfo(np.int32).max
 _SHIFT = 22  # symbols are below 2 ** 22
 _SEGMENT = re.compile(" +[^ ]+| +$")
 _WIDTHS = (6, 9, 12, 16, 24, 64)
-_REMEMBERED = 150_000
+_REMEMBERED = 75_000
 _CELLS = 300_000  # symbols merged at once
 _TEXTS = 500
 
@@ -162,6 +162,7 @@ class PieceEncoder:
             self.processor = sentencepiece.SentencePieceProcessor(model_proto=self.model)
             self._table = MergeTable(self.processor)
             self._known: dict[str, bytes] = {}
+            self._older: dict[str, bytes] = {}
             self._ends = [np.array([i], "<u4").tobytes() for i in (self.processor.bos_id(), self.processor.eos_id())]
 
     def _learn(self, words: list[str]) -> None:
@@ -196,8 +197,6 @@ class PieceEncoder:
         if flat != b"".join(e for w, e in zip(words, encoded) if w):  # the library gives an empty text no id
             wrong = next(w for w, e, x in zip(words, encoded, expected) if w and e != np.array(x, "<u4").tobytes())
             raise ValueError(f"the sentencepiece library encodes {wrong!r} differently")
-        if len(self._known) > _REMEMBERED:
-            self._known.clear()
         self._known.update(zip(words, encoded))
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
@@ -212,11 +211,12 @@ class PieceEncoder:
                 split.append([s[1:] for s in _SEGMENT.findall(" " + text)])
             else:
                 split.append(text.split(" "))
-        every = set().union(*split)
-        new = every.difference(self._known)
-        if len(self._known) + len(new) > _REMEMBERED:
-            self._known.clear()
-            new = every
+        if len(self._known) > _REMEMBERED:  # forget the words that have not come up since the last time
+            self._known, self._older = {}, self._known
+        new = set().union(*split).difference(self._known)
+        again = new.intersection(self._older)
+        self._known.update((w, self._older[w]) for w in again)
+        new -= again
         if new:
             self._learn(list(new))
         begin, end = self._ends
