@@ -3,8 +3,8 @@
 Iterative quantisation learns rotations after which the signs of a vector's
 coordinates make a good binary code. Several hash tables each look at other bits of
 the codes, and vectors that share a bucket in any table are compared by the cosine of
-the original vectors. How many bits a table looks at follows from the number of
-vectors, and how many tables there are follows from the bits and the wanted recall.
+the original vectors. How many tables there are, and how many bits each looks at,
+follows from the number of vectors, how close they lie to their centre, and the wanted recall.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from countwise.llm.components import connected_components
 from countwise.llm.storage import stored
 
 _FOUND = pa.schema([("member", pa.int64()), ("links", pa.int64()), ("root", pa.int64())])
+# Putting a vector into one more table takes about as long as comparing it with this many others.
+_ROW_COST = 256
 
 
 def learn_rotation(vectors: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray:
@@ -34,11 +36,24 @@ def learn_rotation(vectors: np.ndarray, seed: int, rounds: int = 30) -> np.ndarr
     return rotation
 
 
-def table_plan(vectors: int, similarity: float, recall: float) -> tuple[int, int]:
-    """Bits a table looks at, and how many tables find a pair of just ``similarity`` with chance ``recall``."""
-    bits = max(6, math.ceil(math.log2(max(vectors, 2))) - 4)
-    same = (1 - math.acos(similarity) / math.pi) ** bits
-    return bits, math.ceil(math.log(1 - recall) / math.log(1 - same))
+def table_plan(spread: np.ndarray, vectors: int, similarity: float, recall: float) -> tuple[int, int]:
+    """Bits a table looks at, and how many tables find pairs of just ``similarity`` with chance ``recall``.
+
+    ``spread`` has the squared distances of some unit vectors from the centre. Codes are
+    taken as seen from there, where the closer two vectors lie, the wider is their angle.
+    Of the plans that reach ``recall``, the one with the least work is taken; with 0 bits,
+    all vectors are compared.
+    """
+    cosines = np.clip(1 - (1 - similarity) / np.maximum(spread, 1e-12), -1, 1)
+    same_bit = 1 - np.arccos(cosines) / math.pi
+    plan, least = (0, 1), _ROW_COST + vectors
+    for bits in range(1, max(vectors, 2).bit_length()):
+        missed, tables, row = 1 - same_bit ** bits, 1, _ROW_COST + vectors / (1 << bits)
+        while tables * row < least and np.mean(missed ** tables) > 1 - recall:
+            tables += 1 + tables // 32
+        if tables * row < least:
+            plan, least = (bits, tables), tables * row
+    return plan
 
 
 def _floats(column: pa.Array) -> np.ndarray:
@@ -53,7 +68,7 @@ def _linker(similarity: float):
         nodes, copies, sides = (table[c].to_numpy() for c in ("node", "copies", "side"))
         number = table["table_no"].to_numpy()
         vectors = _floats(table["unit"].combine_chunks())
-        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.int64).reshape(len(nodes), -1)
+        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.int32).reshape(len(nodes), -1)
         links, roots = np.zeros(len(nodes), np.int64), nodes.copy()
         for start, end in zip(starts, np.append(starts[1:], len(nodes))):
             own = slice(start, end)
@@ -104,21 +119,22 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9, recall:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     width, count = lengths[0]
     nodes = nodes.filter(F.size("embedding") == width)
-    bits, tables = table_plan(count, similarity, recall)
     chosen = nodes.filter(F.pmod("node", F.lit(1 << 30)) * (count / (1 << 30)) < sample).orderBy("node")
     learned = _floats(chosen.select("embedding").toArrow()["embedding"].combine_chunks())
     learned /= np.linalg.norm(learned, axis=1, keepdims=True)
     centre = learned.mean(axis=0)
-    rotations = np.hstack([learn_rotation(learned - centre, seed) for seed in range(-(-bits * tables // width))])
+    learned -= centre
+    bits, tables = table_plan((learned ** 2).sum(axis=1), count, similarity, recall)
+    rotations = np.hstack([learn_rotation(learned, seed) for seed in range(max(1, -(-bits * tables // width)))])
     powers = 1 << np.arange(bits, dtype=np.int64)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = _floats(batch["embedding"])
             units = found / np.linalg.norm(found, axis=1, keepdims=True)
-            codes = ((units - centre) @ rotations >= 0)[:, : bits * tables].reshape(-1, tables, bits)
+            codes = ((units - centre) @ rotations >= 0)[:, : bits * tables].reshape(len(units), tables, bits)
             keys = codes @ powers
-            packed = pa.array([k.tobytes() for k in keys], pa.binary())
+            packed = pa.array([k.tobytes() for k in keys.astype(np.int32)], pa.binary())
             unit = pa.FixedSizeListArray.from_arrays(pa.array(units.ravel()), width).cast(pa.list_(pa.float64()))
             for number in range(tables):
                 yield pa.RecordBatch.from_arrays(

@@ -214,6 +214,22 @@ def test_vectors(spark):
     assert embedding_dedup.near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+def test_vectors_with_a_common_mean(spark):
+    rng = np.random.default_rng(6)
+    firsts = rng.normal(size=(4000, 64)) / 8
+    firsts[:, 0] += 1.6
+    firsts /= np.linalg.norm(firsts, axis=1, keepdims=True)
+    aside = rng.normal(size=firsts.shape)
+    aside -= (aside * firsts).sum(axis=1, keepdims=True) * firsts
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    units = np.vstack([firsts, 0.93 * firsts + np.sqrt(1 - 0.93 ** 2) * aside])
+    near = units @ units.T >= 0.925
+    np.fill_diagonal(near, False)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(units)], "vec_id long, embedding array<double>")
+    got = embedding_dedup.near_duplicate_vectors(frame, similarity=0.925).agg(F.sum("n_links")).first()[0]
+    assert near.sum() >= 8000 and 0.97 * near.sum() <= got <= near.sum()
+
+
 @pytest.mark.parametrize("block_rows", [16, 4096])
 def test_fingerprint_links(spark, block_rows, monkeypatch):
     """Chains, dense balls and strays; small blocks cut the dense buckets."""
