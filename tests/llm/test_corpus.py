@@ -113,6 +113,16 @@ def test_languages(spark, docs, empty):
     assert {r.lang_pred for r in language_id.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("left_out", ["es", "fr"])
+def test_language_that_was_not_learned(spark, left_out):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text", "lang")
+    model = language_id.fit_languages(docs.filter((F.col("lang") != left_out) & (F.col("doc_id") % 2 == 0)))
+    got = language_id.identify_languages(docs.filter("doc_id % 2 = 1 and length(text) >= 60"), model)
+    rejected = {r[0]: r[1] for r in got.groupBy(F.col("lang") == left_out).agg(
+        F.avg(F.col("lang_rejected").cast("int"))).collect()}
+    assert rejected[True] > 0.95 and rejected[False] < 0.03
+
+
 def test_archives(spark):
     # Made-up payloads, some of which look like the start of a record.
     odd = "é" * 30 + "\r\n\r\nWARC/1.1\r\nx" * 3
