@@ -155,8 +155,7 @@ def fit_languages(docs: DataFrame, centroids: int = 3, sample: int = 600, quanti
     """
     docs = docs.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
     rarity = _rarity(docs)
-    sizes = stored(docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(PART_LANGUAGES),
-                   "language_sizes")
+    sizes = stored(docs.groupBy("lang").count(), "language_sizes")
     chance = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1 << 30)) / (1 << 30)
     chosen = stored(docs.join(sizes, "lang").filter(chance * F.col("count") < sample)
                     .select("lang", "text"), "language_sample")

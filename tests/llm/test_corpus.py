@@ -123,6 +123,16 @@ def test_language_that_was_not_learned(spark, left_out):
     assert rejected[True] > 0.95 and rejected[False] < 0.03
 
 
+def test_many_languages(spark):
+    # Made-up languages of a few words each.
+    rng = random.Random(4)
+    words = {f"l{i:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(5)] for i in range(300)}
+    rows = [(3 * i + k, " ".join(rng.sample(w, 5)), lang) for i, (lang, w) in enumerate(words.items()) for k in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = language_id.identify_languages(docs, language_id.fit_languages(docs)).collect()
+    assert len(got) == len(rows) and all(r.lang_pred == r.lang and not r.lang_rejected for r in got)
+
+
 def test_archives(spark):
     # Made-up payloads, some of which look like the start of a record.
     odd = "é" * 30 + "\r\n\r\nWARC/1.1\r\nx" * 3
