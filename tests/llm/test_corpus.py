@@ -90,6 +90,18 @@ def test_quality_counts(docs, empty):
     assert quality_rules.quality_verdicts(empty).count() == 0
 
 
+def test_quality_without_a_reference_of_its_own(spark, monkeypatch):
+    # Made-up prose, and made-up junk of digits and symbols, in a common language, a rare one and none.
+    monkeypatch.setattr(quality_rules, "MOST_LANGUAGES", 1)
+    rng = random.Random(8)
+    prose = "the house and water with this that from under over green small river stone".split()
+    rows = [(i, " ".join(rng.choices(prose, k=150)), lang) for i, lang in enumerate(["en"] * 60 + ["fr", None] * 20)]
+    rows += [(1000 + i, " ".join(f"#{rng.randrange(10 ** 6)}" for _ in range(150)), lang)
+             for i, lang in enumerate(["en", "fr", None])]
+    got = quality_rules.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id: r.kept for r in got} == {r[0]: r[0] < 1000 for r in rows}
+
+
 def test_jensen_shannon_distance(spark):
     pairs = spark.createDataFrame([([1, 1], [5, 5]), ([1, 0], [0, 3]), ([3, 1], [1, 1])], "a array<long>, b array<long>")
     got = [r[0] for r in pairs.select(quality_rules.jensen_shannon_distance(F.col("a"), F.col("b"))).collect()]
