@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -96,29 +97,8 @@ def _linker(similarity: float):
     return compare
 
 
-def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9, recall: float = 0.98,
-                           sample: int = 10_000) -> DataFrame:
-    """``(vec_id, n_links, component_id)`` for every row of ``vectors`` (``vec_id``, ``embedding``).
-
-    ``n_links`` counts the other rows found with a cosine of at least ``similarity``;
-    ``component_id`` is the smallest ``vec_id`` reachable through links. Equal
-    vectors are compared once, as one node, and count as many links as there are.
-    Vectors that are null or zero, hold a null or a number that isn't finite, or are
-    not as long as most, link with nothing. Rotations are learned from about
-    ``sample`` vectors; all vectors are indexed and compared.
-    """
-    value = F.col("embedding")
-    usable = F.forall(value, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists(
-        value, lambda x: x != 0)
-    rows = vectors.select("vec_id", "embedding", F.when(usable, F.xxhash64("embedding")).alias("node"))
-    nodes = stored(rows.filter("node is not null").groupBy("node").agg(
-        F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")),
-        "distinct_vectors")
-    lengths = nodes.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    if not lengths:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    width, count = lengths[0]
-    nodes = nodes.filter(F.size("embedding") == width)
+def _links(nodes: DataFrame, width: int, count: int, similarity: float, recall: float, sample: int) -> DataFrame:
+    """What is linked among ``nodes``, which are ``count`` vectors of length ``width``."""
     chosen = nodes.filter(F.pmod("node", F.lit(1 << 30)) * (count / (1 << 30)) < sample).orderBy("node")
     learned = _floats(chosen.select("embedding").toArrow()["embedding"].combine_chunks())
     learned /= np.linalg.norm(learned, axis=1, keepdims=True)
@@ -144,7 +124,32 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9, recall:
 
     indexed = nodes.select("node", "copies", "embedding").mapInArrow(
         index, "bucket long, table_no int, node long, copies long, keys binary, unit array<double>")
-    found = stored(compare_in_buckets(indexed, _linker(similarity), _FOUND), "vector_links")
+    return compare_in_buckets(indexed, _linker(similarity), _FOUND)
+
+
+def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9, recall: float = 0.98,
+                           sample: int = 10_000) -> DataFrame:
+    """``(vec_id, n_links, component_id)`` for every row of ``vectors`` (``vec_id``, ``embedding``).
+
+    ``n_links`` counts the other rows found with a cosine of at least ``similarity``;
+    ``component_id`` is the smallest ``vec_id`` reachable through links. Equal
+    vectors are compared once, as one node, and count as many links as there are.
+    Vectors that are null or zero, or hold a null or a number that isn't finite, link
+    with nothing, and others only with vectors of their length. Rotations are learned
+    from about ``sample`` vectors of each length; all vectors are indexed and compared.
+    """
+    value = F.col("embedding")
+    usable = F.forall(value, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists(
+        value, lambda x: x != 0)
+    rows = vectors.select("vec_id", "embedding", F.when(usable, F.xxhash64("embedding")).alias("node"))
+    nodes = stored(rows.filter("node is not null").groupBy("node").agg(
+        F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")),
+        "distinct_vectors")
+    lengths = nodes.groupBy(F.size("embedding").alias("n")).count().filter("count > 1").orderBy("n").collect()
+    parts = [_links(nodes.filter(F.size("embedding") == width), width, count, similarity, recall, sample)
+             for width, count in lengths]
+    nothing = nodes.sparkSession.createDataFrame([], "member long, links long, root long")
+    found = stored(reduce(DataFrame.union, parts or [nothing]), "vector_links")
     links = found.groupBy("member").agg(F.sum("links").alias("links")).withColumnRenamed("member", "node")
     members = connected_components(found.select("member", "root"))
     nodes = (nodes.select("node", "copies", "first_id").join(links, "node", "left").join(members, "node", "left")

@@ -262,6 +262,13 @@ def test_vectors_with_a_common_mean(spark):
     assert near.sum() >= 8000 and 0.97 * near.sum() <= got <= near.sum()
 
 
+def test_vectors_of_several_lengths(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.1, 0.0]),
+            (6, [2.0] * 4), (7, [2.0] * 4)]
+    got = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 1, 6), (7, 1, 6)]
+
+
 @pytest.mark.parametrize("block_rows", [16, 4096])
 def test_fingerprint_links(spark, block_rows, monkeypatch):
     """Chains, dense balls and strays; small blocks cut the dense buckets."""
