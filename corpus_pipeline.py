@@ -33,13 +33,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, and one row of it.
 
-    Rows without an id all stay: no other row can stand for them.
+    Rows that share an id but not a group stand for their own groups. Rows without an id
+    all stay: no other row can stand for them.
     """
     docs = docs.select(COLUMNS)
-    named = docs.filter("doc_id is not null")
-    groups = near_duplicates(named, shingle_words=4, distance=4)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return named.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(COLUMNS).union(docs.filter("doc_id is null"))
+    named = docs.filter("doc_id is not null").withColumn("text_key", F.xxhash64("text"))
+    groups = near_duplicates(named, shingle_words=4, distance=4, carried=["text_key"])
+    kept = groups.groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("kept")).select("kept.*")
+    return (named.join(kept, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).select(COLUMNS)
+            .union(docs.filter("doc_id is null")))
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
