@@ -187,8 +187,9 @@ def _compared(docs: DataFrame, centroids: Centroids) -> DataFrame:
         for batch in batches:
             texts = as_bytes(batch["text"])
             named, scores, rejected = [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
-            lettered = [i for i, t in enumerate(texts) if languages and has_letter(t)]
-            for at in range(0, len(lettered), _ROWS):
+            lettered = [i for i, t in enumerate(texts) if has_letter(t)]
+            rejected[lettered] = False
+            for at in range(0, len(lettered) if languages else 0, _ROWS):
                 some = lettered[at: at + _ROWS]
                 best, scores[some], rejected[some] = shared.value.nearest([texts[i] for i in some])
                 for i, k in zip(some, best):
@@ -203,8 +204,8 @@ def _compared(docs: DataFrame, centroids: Centroids) -> DataFrame:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred``, ``lang_score`` (the cosine) and ``lang_rejected`` added, in place of such columns.
 
-    A text that is null or has no letter is ``und``, scores 0 and is rejected, and so is
-    every text if the model has no language.
+    A text that is null or has no letter is ``und``, scores 0 and is rejected. If the model
+    has no language, all others are ``und`` and score 0 too, but none of them is rejected.
     """
     kept = docs.drop("lang_pred", "lang_score", "lang_rejected")
     if model.parts == 1:

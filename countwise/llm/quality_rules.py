@@ -22,8 +22,6 @@ from countwise.llm.words import BLANKS, text_words
 CHARACTER_CLASSES = ["a-z", "A-Z", "0-9", r"\x20\x09-\x0D", r".,;:!?'\"()\-", r"#*$%&|<>"]
 SYMBOLS = r"#*$%&|<>"
 PHRASE_WORDS = 5
-# Languages are identifiers such as "en"; more of them than this share one reference, as do texts without one.
-MOST_LANGUAGES = 256
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -93,19 +91,13 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), divergence))
 
 
-def with_reference(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``language``: ``lang`` if it is one of the ``MOST_LANGUAGES`` with most documents, else null."""
-    largest = (docs.filter("lang is not null").groupBy(F.col("lang").alias("language")).count()
-               .orderBy(F.desc("count"), "language").limit(MOST_LANGUAGES).select("language"))
-    return docs.join(F.broadcast(stored(largest, "reference_languages")), F.col("lang") == F.col("language"), "left")
-
-
 def common_words(docs: DataFrame, count: int) -> DataFrame:
-    """``(reference, common)``: the ``count`` most used words of each ``language``, null included."""
+    """``(reference, common)``: the ``count`` most used words of each ``language``, null included; ties by word."""
     used = docs.select(F.col("language").alias("reference"), F.explode(text_words(F.col("text"))).alias("word"))
     top = F.expr(f"approx_top_k(word, {count}, 10000)")
+    in_order = F.array_sort(F.transform("top", lambda x: F.struct((-x["count"]).alias("n"), x["item"].alias("word"))))
     return (used.groupBy("reference").agg(top.alias("top"))
-            .select("reference", F.transform("top", lambda x: x["item"]).alias("common")))
+            .select("reference", F.transform(in_order, lambda x: x["word"]).alias("common")))
 
 
 def quality_verdicts(docs: DataFrame, common_count: int = 24, most_character_distance: float = 0.2,
@@ -116,15 +108,14 @@ def quality_verdicts(docs: DataFrame, common_count: int = 24, most_character_dis
     ``base_failed`` marks texts of fewer than 10 words or with over 20% of their
     words in repeated phrases. ``character_distance`` and ``word_distance`` are null
     where the text is shorter than ``least_characters`` or ``least_words``; what is null
-    never counts against a document. Documents whose language is null or not among the
-    ``MOST_LANGUAGES`` largest are held against all such documents together. Both limits
+    never counts against a document. Documents whose language is null are held against
+    all such documents together. Both limits
     are wider for short texts, whose histograms are chance samples. A null text has no
     words and fails.
     """
-    docs = with_reference(docs.select("doc_id", "text", "lang"))
+    docs = docs.select("doc_id", "text", F.col("lang").alias("language"))
     common = stored(common_words(docs, common_count), "common_words")
-    # At most MOST_LANGUAGES + 1 rows of common_count words.
-    texts = (docs.join(F.broadcast(common), F.col("language").eqNullSafe(F.col("reference")), "left")
+    texts = (docs.join(common, F.col("language").eqNullSafe(F.col("reference")), "left")
              .withColumn("words", text_words(F.col("text")))
              .withColumn("text", F.coalesce("text", F.lit(""))))
     text, words = F.col("text"), F.col("words")
@@ -146,11 +137,11 @@ def quality_verdicts(docs: DataFrame, common_count: int = 24, most_character_dis
     def sums(histogram: str, size: int) -> Column:
         return F.array(*[F.sum(F.coalesce(F.get(histogram, F.lit(i)), F.lit(0))) for i in range(size)])
 
-    references = (measured.groupBy(F.col("language").alias("reference"))
-                  .agg(sums("classes", len(CHARACTER_CLASSES) + 1).alias("all_classes"),
-                       sums("usage", common_count + 1).alias("all_usage"))
-                  .withColumn("all_usage", F.slice("all_usage", 1, common_count + 1)))
-    judged = measured.join(F.broadcast(references), F.col("language").eqNullSafe(F.col("reference")), "left")
+    references = stored(measured.groupBy(F.col("language").alias("reference"))
+                        .agg(sums("classes", len(CHARACTER_CLASSES) + 1).alias("all_classes"),
+                             sums("usage", common_count + 1).alias("all_usage"))
+                        .withColumn("all_usage", F.slice("all_usage", 1, common_count + 1)), "quality_references")
+    judged = measured.join(references, F.col("language").eqNullSafe(F.col("reference")), "left")
     judged = judged.withColumn(
         "character_distance", F.when(F.col("n_chars") >= least_characters,
                                      jensen_shannon_distance(F.col("classes"), F.col("all_classes")))

@@ -9,7 +9,7 @@ two parts. Fingerprints that share a variant are compared bit by bit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from countwise.llm.buckets import compare_in_buckets
 from countwise.llm.components import connected_components
@@ -123,29 +124,33 @@ def _local_roots(prints: np.ndarray, sides: np.ndarray, distance: int) -> np.nda
     return roots
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``(doc_id, print)``, the fingerprint as a signed 64-bit integer; a null text has no words."""
+def fingerprints(docs: DataFrame, shingle_words: int = 4, *carried: str) -> DataFrame:
+    """``(doc_id, print)``, the fingerprint as a signed 64-bit integer, and ``carried`` columns; a null text has no words."""
 
     def batchwise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(t, shingle_words) for t in as_bytes(batch["text"])]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.array(prints, np.uint64).view(np.int64))],
-                names=["doc_id", "print"])
+                [batch["doc_id"], pa.array(np.array(prints, np.uint64).view(np.int64)), *[batch[c] for c in carried]],
+                names=["doc_id", "print", *carried])
 
-    return docs.select("doc_id", "text").mapInArrow(batchwise, "doc_id bigint, print bigint")
+    schema = StructType([StructField("doc_id", LongType()), StructField("print", LongType()),
+                         *[docs.schema[c] for c in carried]])
+    return docs.select("doc_id", "text", *carried).mapInArrow(batchwise, schema)
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """``(doc_id, print, component_id)`` for every row of ``docs`` (``doc_id``, ``text``).
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4,
+                    carried: Sequence[str] = ()) -> DataFrame:
+    """``(doc_id, print, component_id, root)`` and ``carried`` columns for every row of ``docs`` (``doc_id``, ``text``).
 
     Documents whose fingerprints differ in at most ``distance`` bits are linked;
-    ``component_id`` is the smallest ``doc_id`` reachable through links. Equal
+    ``component_id`` is the smallest ``doc_id`` reachable through links, and ``root`` the
+    smallest fingerprint, which tells components apart even if ids repeat. Equal
     fingerprints stand for one node, however many documents share it. Rows without
     words have fingerprint 0 and are linked like any other. A null ``doc_id`` is never
     the smallest, unless its component has no other.
     """
-    rows = stored(fingerprints(docs, shingle_words), "fingerprints")
+    rows = stored(fingerprints(docs, shingle_words, *carried), "fingerprints")
     nodes = rows.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     flips, keeps, marks = _variant_masks(distance)
 
@@ -163,8 +168,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
     members = connected_components(links).withColumnRenamed("node", "print")
     nodes = nodes.join(members, "print", "left").withColumn("component", F.coalesce("component", "print"))
     firsts = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    nodes = nodes.join(firsts, "component").select("print", "component_id")
-    return rows.join(nodes, "print").select("doc_id", "print", "component_id")
+    nodes = nodes.join(firsts, "component").select("print", "component_id", F.col("component").alias("root"))
+    return rows.join(nodes, "print").select("doc_id", "print", "component_id", "root", *carried)
 
 
 def document_fingerprint_groups(spark: SparkSession, tables: str) -> DataFrame:

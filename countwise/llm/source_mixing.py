@@ -72,16 +72,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
         order=[F.col("size"), F.col("place"), F.col("doc_id")], sums=["expected"])
     end = F.col("expected_running") + F.col("offset")
     copies = F.floor(end / _UNIT) - F.floor((end - F.col("expected")) / _UNIT)
-    taken = placed.select(F.col("source").alias("s"), F.col("doc_id").alias("d"), F.col("size").alias("z"),
-                          "source_size", "target", copies.cast("int").alias("copies"))
-    same = (F.col("doc_id").eqNullSafe(F.col("d")) & F.col("source").eqNullSafe(F.col("s"))
-            & (F.col("size") == F.col("z")))
-    return docs.join(taken, same).drop("s", "d", "z")
+    taken = placed.select("source", "doc_id", "size", "source_size", "target", copies.cast("int").alias("copies"))
+    same = [docs[c].eqNullSafe(taken[c]) for c in ("doc_id", "source", "size")]
+    return docs.join(taken, same).select(docs["*"], *[taken[c] for c in ("source_size", "target", "copies")])
 
 
 def repeated(mixed: DataFrame) -> DataFrame:
     """Each row as often as its ``copies`` say, none for 0."""
-    return mixed.filter("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy")
+    return mixed.filter("copies > 0").select(F.inline(F.array_repeat(F.struct("*"), F.col("copies"))))
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:

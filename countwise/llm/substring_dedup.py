@@ -5,9 +5,11 @@ ranges of ``doc_id``, so whatever stands in an earlier part stands in an earlier
 document. The job has three steps:
 
 1. Each part lists its windows as sorted hashes, and whoever gets a range of hashes
-   tells each part which of its windows an earlier part has too.
-2. Each part confirms its recurring passages, the longest runs of such windows, and
-   compiles them into an Aho-Corasick automaton over word numbers.
+   tells each part which of its windows an earlier part has too. A second, independent
+   hash confirms that the windows are the same: 96 bits in all, so that even among
+   10**13 windows no two different ones are likely to be confused.
+2. Each part joins its recurring windows to passages, the longest runs of them, and
+   compiles these into an Aho-Corasick automaton over the words themselves.
 3. All documents of the part stream through the automaton, which locates every
    occurrence of every passage; words so covered are removed.
 
@@ -22,15 +24,41 @@ from itertools import compress
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from countwise.llm.storage import task_count
-from countwise.llm.words import as_bytes, window_hashes, word_hashes
+from countwise.llm.words import as_bytes, text_slices, window_hashes, word_hashes
 
 PARTS_PER_TASK = 2
+PART_BYTES = 128 << 20
+
+
+# Windows are given by two arrays of the same length: hashes, and 32 bits of a second hash of each.
+Windows = tuple[np.ndarray, np.ndarray]
+_NO_WINDOWS = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+
+
+def _windows(text: bytes | None, size: int) -> Windows:
+    hashed = window_hashes(word_hashes(text or b""), size)
+    return hashed[:, 0], hashed[:, 1].astype(np.uint32)
+
+
+def _together(windows: list[Windows]) -> Windows:
+    return tuple(np.concatenate(half) for half in zip(*windows)) if windows else _NO_WINDOWS
+
+
+def _grouped(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which equal windows stand together, first come first, and where a new one begins."""
+    keys, checks = windows
+    order = np.argsort(keys, kind="stable")
+    differ = keys[order][1:] != keys[order][:-1]
+    if ((checks[order][1:] != checks[order][:-1]) & ~differ).any():  # one hash for several windows
+        order = np.lexsort((checks, keys))
+        differ = (keys[order][1:] != keys[order][:-1]) | (checks[order][1:] != checks[order][:-1])
+    return order, np.concatenate(([True], differ))[: len(order)]
 
 
 def _packed(keys: np.ndarray) -> bytes:
@@ -38,17 +66,22 @@ def _packed(keys: np.ndarray) -> bytes:
     return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    columns = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(columns.T).view(np.uint64).ravel(), dtype=np.uint64)
+def _listed(table: pa.Table) -> list[Windows]:
+    """The windows in each row of a table of packed ones."""
+    found = []
+    for keys, checks in zip(table["keys"].to_pylist(), table["checks"].to_pylist()):
+        columns = np.frombuffer(keys, np.uint8).reshape(8, -1)
+        found.append((np.cumsum(np.ascontiguousarray(columns.T).view(np.uint64).ravel(), dtype=np.uint64),
+                      np.frombuffer(checks, np.uint32)))
+    return found
 
 
-def _by_range(keys: np.ndarray, ranges: int) -> list[tuple[int, np.ndarray]]:
-    """Cut sorted hashes into equal ranges of their values; empty ranges are left out."""
+def _by_range(windows: Windows, ranges: int) -> list[tuple[int, Windows]]:
+    """Cut sorted windows into equal ranges of their hashes; empty ranges are left out."""
     width = (1 << 64) // ranges + 1
-    bounds = np.array([i * width for i in range(1, ranges)], np.uint64)
-    pieces = np.split(keys, np.searchsorted(keys, bounds))
-    return [(i, piece) for i, piece in enumerate(pieces) if len(piece)]
+    cuts = np.searchsorted(windows[0], np.array([i * width for i in range(1, ranges)], np.uint64))
+    pieces = zip(*[np.split(half, cuts) for half in windows])
+    return [(i, piece) for i, piece in enumerate(pieces) if len(piece[0])]
 
 
 def _in_order(table: pa.Table) -> pa.Table:
@@ -66,20 +99,16 @@ def _document_ranks(table: pa.Table) -> np.ndarray:
     return ranks
 
 
-def _recurring(windows: list[np.ndarray], ranks: np.ndarray, earlier: np.ndarray) -> list[np.ndarray]:
+def _recurring(windows: list[Windows], ranks: np.ndarray, earlier: Windows) -> list[np.ndarray]:
     """Which windows of each document are also in an earlier part or a document of smaller rank."""
-    sizes = [len(w) for w in windows]
-    every = np.concatenate(windows) if windows else np.zeros(0, np.uint64)
-    if not len(every):
-        return [np.zeros(0, bool) for _ in windows]
-    distinct, first, number = np.unique(every, return_index=True, return_inverse=True)
-    rank = np.repeat(ranks, sizes)
-    known = np.zeros(len(distinct), bool)
-    if len(earlier):
-        at = np.minimum(np.searchsorted(earlier, distinct), len(earlier) - 1)
-        known = earlier[at] == distinct
-    found = known[number] | (rank[first][number] < rank)
-    return np.split(found, np.cumsum(sizes)[:-1])
+    sizes = [len(w[0]) for w in windows]
+    order, new = _grouped(_together([earlier, *windows]))
+    known = len(earlier[0])
+    rank = np.concatenate((np.full(known, -1), np.repeat(ranks, sizes)))
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    found = np.zeros(len(order), bool)
+    found[order] = rank[first] < rank[order]
+    return np.split(found[known:], np.cumsum(sizes)[:-1])
 
 
 def _passages(found: np.ndarray, size: int) -> list[tuple[int, int]]:
@@ -89,18 +118,20 @@ def _passages(found: np.ndarray, size: int) -> list[tuple[int, int]]:
                     (np.flatnonzero(edges == -1) + size - 1).tolist()))
 
 
-def covered_words(texts: list[bytes | None], ranks: np.ndarray, earlier: np.ndarray,
+def covered_words(texts: list[bytes | None], ranks: np.ndarray, earlier: Windows,
                   window: int) -> list[np.ndarray]:
     """For each text, which of its words lie in a passage that a smaller rank or ``earlier`` has.
 
     ``ranks`` must not decrease. A passage confirmed in one document counts in
     that document and all later ones, not in those before it.
     """
-    hashed = [word_hashes(t or b"") for t in texts]
-    found = _recurring([window_hashes(w, window) for w in hashed], ranks, earlier)
-    sizes = [len(w) for w in hashed]
-    numbers = np.unique(np.concatenate(hashed), return_inverse=True)[1] if sum(sizes) else np.zeros(0, int)
-    numbers = np.split(numbers, np.cumsum(sizes)[:-1])
+    if not texts:
+        return []
+    found = _recurring([_windows(t, window) for t in texts], ranks, earlier)
+    number: dict[bytes, int] = {}
+    numbers = [np.fromiter((number.setdefault(w, len(number)) for piece in text_slices(t or b"") for w in piece.split()),
+                           np.int64) for t in texts]
+    sizes = [len(n) for n in numbers]
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
     for rank, words, marks in zip(ranks.tolist(), numbers, found):
         if marks.any():
@@ -124,17 +155,17 @@ def covered_words(texts: list[bytes | None], ranks: np.ndarray, earlier: np.ndar
     return covered
 
 
-def _in_parts(docs: DataFrame, parts: int) -> DataFrame:
+def _in_parts(docs: DataFrame, parts: int, part: str) -> DataFrame:
     """Add ``part``: ranges of ``doc_id`` of about equal row counts; null ids form the last part."""
-    key = F.col("doc_id").cast("double")
-    cut = QuantileDiscretizer(numBuckets=max(2, parts), inputCol="part_key", outputCol="part_number",
-                              relativeError=min(0.01, 0.2 / parts), handleInvalid="keep")
-    ids = docs.select(key.alias("part_key")).filter("part_key is not null")
-    if ids.isEmpty():
-        return docs.withColumn("part", F.lit(0))
-    parted = cut.fit(ids).transform(docs.withColumn("part_key", key))
-    return parted.withColumn(
-        "part", F.coalesce(F.col("part_number").cast("int"), F.lit(max(2, parts)))).drop("part_key", "part_number")
+    edges = docs.select(F.col("doc_id").cast("double")).approxQuantile(
+        "doc_id", [i / parts for i in range(1, parts)], min(0.01, 0.2 / parts))
+    if not edges:
+        return docs.withColumn(part, F.lit(0))
+    cut = Bucketizer(splits=[-float("inf"), *sorted(set(edges)), float("inf")], inputCol=f"{part}_key",
+                     outputCol=f"{part}_number", handleInvalid="keep")
+    parted = cut.transform(docs.withColumn(f"{part}_key", F.col("doc_id").cast("double")))
+    return parted.withColumn(part, F.coalesce(F.col(f"{part}_number").cast("int"), F.lit(parts))).drop(
+        f"{part}_key", f"{part}_number")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -146,52 +177,52 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     that share a ``doc_id`` don't count as smaller than each other; a null ``doc_id``
     counts as larger than any other. Columns named like an added one are replaced.
     """
-    ranges = task_count(docs)
     docs = docs.drop("n_words", "n_removed", "kept_text")
-    parted = _in_parts(docs, PARTS_PER_TASK * ranges)
+    docs_columns = docs.columns
+    part = "part"
+    while any(c.lower().startswith(part) for c in docs_columns):
+        part += "_"
+    held = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(task_count(docs), -(-held // PART_BYTES))
+    parted = _in_parts(docs, max(2, PARTS_PER_TASK * task_count(docs), ranges), part)
     schema = StructType([*docs.schema.fields, StructField("n_words", LongType()),
                          StructField("n_removed", LongType()), StructField("kept_text", StringType())])
 
-    docs_columns = docs.columns
-
     def list_windows(table: pa.Table) -> pa.Table:
-        hashed = [window_hashes(word_hashes(t), window) for t in as_bytes(table["text"]) if t]
-        keys = np.unique(np.concatenate(hashed)) if hashed else np.zeros(0, np.uint64)
-        pieces = _by_range(keys, ranges)
-        part = table["part"][0].as_py()
+        windows = _together([_windows(t, window) for t in as_bytes(table["text"]) if t])
+        order, new = _grouped(windows)
+        pieces = _by_range(tuple(half[order[new]] for half in windows), ranges)
         return pa.table({"key_range": pa.array([i for i, _ in pieces], pa.int32()),
-                         "part": pa.array([part] * len(pieces), pa.int32()),
-                         "keys": pa.array([_packed(k) for _, k in pieces], pa.binary())})
+                         "part": pa.array([table[part][0].as_py()] * len(pieces), pa.int32()),
+                         "keys": pa.array([_packed(k) for _, (k, _) in pieces], pa.binary()),
+                         "checks": pa.array([c.tobytes() for _, (_, c) in pieces], pa.binary())})
 
     def find_earlier(table: pa.Table) -> pa.Table:
         table = table.sort_by([("part", "ascending")])
-        parts = table["part"].to_numpy()
-        lists = [_unpacked(k) for k in table["keys"].to_pylist()]
-        keys = np.concatenate(lists)
-        order = np.argsort(keys, kind="stable")  # equal hashes stay in the order of their parts
-        ordered = keys[order]
-        repeated = np.zeros(len(keys), bool)
-        repeated[order[1:]] = ordered[1:] == ordered[:-1]
-        told = [k[r] for k, r in zip(lists, np.split(repeated, np.cumsum([len(k) for k in lists])[:-1]))]
-        some = [i for i, k in enumerate(told) if len(k)]
-        return pa.table({"part": pa.array(parts[some], pa.int32()),
-                         "keys": pa.array([_packed(told[i]) for i in some], pa.binary())})
+        lists = _listed(table)
+        order, new = _grouped(_together(lists))  # equal windows stay in the order of their parts
+        repeated = np.zeros(len(order), bool)
+        repeated[order] = ~new
+        marks = np.split(repeated, np.cumsum([len(k) for k, _ in lists])[:-1])
+        told = [(at, k[m], c[m]) for at, ((k, c), m) in enumerate(zip(lists, marks)) if m.any()]
+        return pa.table({"part": table["part"].take(pa.array([at for at, _, _ in told], pa.int64())),
+                         "keys": pa.array([_packed(k) for _, k, _ in told], pa.binary()),
+                         "checks": pa.array([c.tobytes() for _, _, c in told], pa.binary())})
 
     def remove(documents: pa.Table, told: pa.Table) -> pa.Table:
         documents = _in_order(documents)
-        earlier = [_unpacked(k) for k in told["keys"].to_pylist()]
-        earlier = np.sort(np.concatenate(earlier)) if earlier else np.zeros(0, np.uint64)
         texts = as_bytes(documents["text"])
-        covered = covered_words(texts, _document_ranks(documents), earlier, window)
+        covered = covered_words(texts, _document_ranks(documents), _together(_listed(told)), window)
         kept = [b" ".join(compress((t or b"").split(), (~c).tolist())) for t, c in zip(texts, covered)]
         added = {"n_words": pa.array([len(c) for c in covered], pa.int64()),
                  "n_removed": pa.array([int(c.sum()) for c in covered], pa.int64()),
                  "kept_text": pa.array(kept, pa.binary()).cast(pa.string())}
         return pa.table({**{c: documents[c] for c in docs_columns}, **added})
 
-    listed = parted.groupBy("part").applyInArrow(list_windows, "key_range int, part int, keys binary")
-    earlier = listed.groupBy("key_range").applyInArrow(find_earlier, "part int, keys binary")
-    return (parted.groupBy("part").cogroup(earlier.groupBy("part"))
+    packed = "part int, keys binary, checks binary"
+    listed = parted.groupBy(part).applyInArrow(list_windows, f"key_range int, {packed}")
+    earlier = listed.groupBy("key_range").applyInArrow(find_earlier, packed)
+    return (parted.groupBy(part).cogroup(earlier.groupBy("part"))
             .applyInArrow(remove, schema))
 
 

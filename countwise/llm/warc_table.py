@@ -38,14 +38,29 @@ def _base32(digest: hashlib._Hash) -> str:
     return base64.b32encode(digest.digest()).decode()
 
 
+def _record_start(payload: bytes, start: int, end: int) -> int:
+    """Where a record would seem to start if ``payload[start:end]`` were written as a chunk; -1 if nowhere.
+
+    In the archive a blank line stands before and after every chunk, and either can be
+    part of what looks like the start of a record.
+    """
+    edge = len(_BETWEEN)
+    first, last = min(end, start + edge), max(start, end - edge)
+    found = [(payload.find(_BETWEEN, start, end), len(_END)),
+             ((_END + payload[start:first] + (_END if first == end else b"")).find(_BETWEEN), start),
+             ((payload[last:end] + _END).find(_BETWEEN), last + len(_END))]
+    return min((at + shift for at, shift in found if at >= 0), default=-1)
+
+
 def _cuts(payload: bytes, size: int) -> list[int]:
-    """Where the chunks of ``payload`` end: every ``size`` bytes, and inside whatever looks like a record's start."""
-    cuts = set(range(size, len(payload), size)) | {len(payload)}
-    if b"WARC/1.1\r\n" in payload:
-        framed, at = _END + payload, -1
-        while (at := framed.find(_BETWEEN, at + 1)) >= 0:
-            cuts.add(at + 1)  # one byte into the version line
-    return sorted(cuts)
+    """Where the chunks of ``payload`` end: after ``size`` bytes, or inside whatever looks like a record's start."""
+    cuts, start = [], 0
+    while start < len(payload) or not cuts:
+        end = min(start + size, len(payload))
+        looks = _record_start(payload, start, end)
+        start = end if looks < 0 else looks + 1  # one byte into the version line
+        cuts.append(start)
+    return cuts
 
 
 def chunk_records(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES, least_bytes: int = 0) -> DataFrame:

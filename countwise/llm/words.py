@@ -1,4 +1,4 @@
-"""Words of a text, as a column expression and as 64-bit hashes computed with numpy.
+"""Words of a text, as a column expression and as hashes.
 
 A word is a maximal run of bytes other than the six ASCII white-space characters
 (space, tab, line feed, vertical tab, form feed, carriage return); text is UTF-8, so
@@ -7,19 +7,21 @@ no other character contains those bytes. ``bytes.split()`` cuts the same words.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 BLANKS = " \t\n\x0b\x0c\r"
 
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
-# Odd numbers, hence invertible modulo 2**64.
-_BYTE_BASE = 0x9E3779B97F4A7C15
-_WORD_BASE = 0xD6E8FEB86659FD93
-_powers: dict[int, np.ndarray] = {}
+_BLANK_BYTES = re.compile(rb"[\x20\x09-\x0D]")
+_SLICE = 1 << 20
+# Odd numbers, so that no part of a word's hash is lost in a window's.
+_BASES = (0xD6E8FEB86659FD93, 0x9E3779B97F4A7C15)
 
 
 def as_bytes(column: pa.ChunkedArray | pa.Array) -> list[bytes | None]:
@@ -27,42 +29,36 @@ def as_bytes(column: pa.ChunkedArray | pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary()).to_pylist()
 
 
-def _power(base: int, n: int) -> np.ndarray:
-    """base ** 0 ... base ** (n - 1) modulo 2**64."""
-    known = _powers.get(base)
-    if known is None or len(known) < n:
-        steps = np.full(max(n, 1 << 16), base, dtype=np.uint64)
-        steps[0] = 1
-        known = _powers[base] = np.cumprod(steps)
-    return known[:n]
-
-
-def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
-    """Polynomial hashes of ``values[start:end]``, equal for equal content wherever it stands."""
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * _power(base, len(values)), out=sums[1:])
-    inverse = pow(base, -1, 1 << 64)
-    mixed = (sums[ends] - sums[starts]) * _power(inverse, len(values) + 1)[starts]
-    mixed ^= mixed >> np.uint64(32)
-    mixed *= np.uint64(0xFF51AFD7ED558CCD)
-    mixed ^= mixed >> np.uint64(29)
-    return mixed
+def text_slices(text: bytes) -> Iterator[bytes]:
+    """``text`` in pieces of about a megabyte, cut at white space."""
+    start = 0
+    while start < len(text):
+        cut = _BLANK_BYTES.search(text, start + _SLICE)
+        end = cut.start() if cut else len(text)
+        yield text[start:end]
+        start = end
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    """One hash per word, in order."""
-    data = np.frombuffer(text, dtype=np.uint8)
-    inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = ~_IS_SPACE[data]
-    edges = np.diff(inside)
-    return _spans(data.astype(np.uint64) + np.uint64(1),
-                  np.flatnonzero(edges == 1), np.flatnonzero(edges == -1), _BYTE_BASE)
+    """Two 64-bit hashes of every word, in order: the halves of its XXH3-128."""
+    halves = [np.frombuffer(b"".join(map(xxh3_128_digest, piece.split())), np.uint64).reshape(-1, 2)
+              for piece in text_slices(text)]
+    return np.concatenate(halves) if halves else np.zeros((0, 2), np.uint64)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """One hash per window of ``size`` consecutive words; none if there are fewer words."""
-    starts = np.arange(max(0, len(words) - size + 1))
-    return _spans(words, starts, starts + size, _WORD_BASE)
+    """Two hashes of every window of ``size`` consecutive words, one from each half; none if there are fewer words."""
+    count = max(0, len(words) - size + 1)
+    mixed = np.zeros((count, 2), np.uint64)
+    for half, base in enumerate(_BASES):
+        sums = mixed[:, half]
+        for at in range(size if count else 0):
+            sums *= np.uint64(base)
+            sums += words[at:at + count, half]
+        sums ^= sums >> np.uint64(32)
+        sums *= np.uint64(0xFF51AFD7ED558CCD)
+        sums ^= sums >> np.uint64(29)
+    return mixed
 
 
 def text_words(text: Column) -> Column:

@@ -43,7 +43,7 @@ def made_up_documents():
 @pytest.fixture(scope="module")
 def docs(spark):
     return spark.createDataFrame(made_up_documents(), SCHEMA).withColumn("n_words", F.lit("clash")).withColumn(
-        "part", F.lit("clash"))
+        "part", F.lit("clash")).withColumn("s", F.lit("clash")).withColumn("copy", F.lit("clash"))
 
 
 @pytest.fixture(scope="module")
@@ -67,12 +67,29 @@ def test_repeated_passages(docs, empty):
             if found is not None and (doc_id is None or found < doc_id):
                 gone[i:i + 13] = [True] * 13
         expected[doc_id, len(words), sum(gone), " ".join(w for w, g in zip(words, gone) if not g)] += 1
-    got = substring_dedup.remove_repeated_passages(docs.drop("part"))
+    got = substring_dedup.remove_repeated_passages(docs)
     assert Counter(map(tuple, got.select("doc_id", "n_words", "n_removed", "kept_text").collect())) == expected
     assert sum(k[2] for k in expected) > 500
     assert substring_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_words_made_to_share_a_hash(spark):
+    # Thue-Morse words: polynomial hashes modulo 2 ** 64 can't tell them apart.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    other = one.translate({97: "b", 98: "a"})
+    rows = [(1, " ".join([one] * 13)), (2, " ".join([other] * 13)), (3, " ".join([one] * 14))]
+    got = substring_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in got.collect()} == {1: 0, 2: 0, 3: 14}
+
+
+def test_windows_with_one_hash_are_told_apart():
+    keys, checks = np.array([5, 5, 5, 7, 5], np.uint64), np.array([1, 2, 1, 1, 3], np.uint32)
+    earlier = np.array([5], np.uint64), np.array([3], np.uint32)
+    windows = [(keys[i:i + 1], checks[i:i + 1]) for i in range(5)]
+    found = substring_dedup._recurring(windows, np.arange(5), earlier)
+    assert [f.tolist() for f in found] == [[False], [False], [True], [False], [True]]
+
+
 def test_quality_counts(docs, empty):
     def counts(text):
         text = text or ""
@@ -90,16 +107,16 @@ def test_quality_counts(docs, empty):
     assert quality_rules.quality_verdicts(empty).count() == 0
 
 
-def test_quality_without_a_reference_of_its_own(spark, monkeypatch):
-    # Made-up prose, and made-up junk of digits and symbols, in a common language, a rare one and none.
-    monkeypatch.setattr(quality_rules, "MOST_LANGUAGES", 1)
+def test_every_language_has_its_own_reference(spark):
+    # Made-up languages of a few words each, and one text of each in the words of the next.
     rng = random.Random(8)
-    prose = "the house and water with this that from under over green small river stone".split()
-    rows = [(i, " ".join(rng.choices(prose, k=150)), lang) for i, lang in enumerate(["en"] * 60 + ["fr", None] * 20)]
-    rows += [(1000 + i, " ".join(f"#{rng.randrange(10 ** 6)}" for _ in range(150)), lang)
-             for i, lang in enumerate(["en", "fr", None])]
+    langs = [f"l{i:03}" for i in range(300)] + [None]
+    words = [["".join(rng.choices("abcdefghij", k=5)) for _ in range(8)] for _ in langs]
+    rows = [(20 * i + k, " ".join(rng.choices(words[i], k=250)), lang) for i, lang in enumerate(langs) for k in range(15)]
+    rows += [(10000 + i, " ".join(rng.choices(words[i - 1], k=250)), lang) for i, lang in enumerate(langs)]
     got = quality_rules.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
-    assert {r.doc_id: r.kept for r in got} == {r[0]: r[0] < 1000 for r in rows}
+    own = [r.kept for r in got if r.doc_id < 10000]
+    assert not any(r.kept for r in got if r.doc_id >= 10000) and sum(own) > 0.995 * len(own)
 
 
 def test_jensen_shannon_distance(spark):
@@ -149,9 +166,10 @@ def test_archives(spark):
     # Made-up payloads, some of which look like the start of a record.
     odd = "é" * 30 + "\r\n\r\nWARC/1.1\r\nx" * 3
     rows = [(1, "u", odd), (1, "u", odd), (2, None, "WARC/1.1\r\n\r\n\r\nWARC/1.1\r\n"), (3, "a\nb", None), (5, "", "q" * 99),
-            (4, "v", "q" * 99), (6, "v", ""), (None, None, "only")]
+            (4, "v", "q" * 99), (6, "v", ""), (None, None, "only"), (7, "", "WARC/1.1"), (8, "", "ab\r\n\r\nWARC/1.1"),
+            (9, "", "\r\nWARC/1.1\r\n"), (10, "", "1234567WARC/1.1\r\n" * 9)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    for size in (7, 1 << 20):
+    for size in (7, 8, 9, 10, 13, 20, 1 << 20):
         path = run_dir(spark, "archives")
         warc_table.write_archives(warc_table.chunk_records(pages, chunk_bytes=size), path)
         got = warc_table.digest_records(warc_table.read_archives(spark, path)).collect()
@@ -305,6 +323,20 @@ def test_components(spark):
     assert got == {**dict.fromkeys(range(201), 0), 500: 500, 501: 500, 503: 500}
 
 
+def test_pipeline_keeps_texts_without_any_language(spark):
+    rows = [(i, f"some words number {i}", None, "s", 9) for i in range(20)] + [(20, "12 !", None, "s", 4)]
+    got = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r.doc_id for r in got.collect()) == list(range(20))
+
+
+def test_pipeline_keeps_different_texts_of_one_id(spark):
+    texts = ["one two three four five six", "seven eight nine ten eleven twelve", "red green blue grey pink brown"]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[1]), (2, texts[2]), (3, texts[0])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
+    got = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in got) == sorted([(1, texts[0]), (1, texts[1]), (2, texts[2])])
+
+
 def test_pipeline_stages(spark, docs, empty):
     kept = docs
     for name, stage in corpus_pipeline.STAGES:
