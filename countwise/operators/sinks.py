@@ -52,6 +52,12 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(found)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """How many bytes the files below ``path`` have, by the file system's own count."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(at).getLength()
+
+
 def read_latest(spark: SparkSession, root: str, schema) -> DataFrame | None:
     """The newest committed snapshot below ``root``, or ``None`` if there is none."""
     versions = committed_versions(spark, root)

@@ -61,14 +61,24 @@ def adjust_quantity(guitars: DataFrame, commands: DataFrame) -> DataFrame:
                     (F.col("quantity") + F.coalesce(F.col("_d"), F.lit(0))).cast("bigint").alias("quantity")))
 
 
-def replay_inventory(guitars: DataFrame, commands: DataFrame) -> DataFrame:
-    """The snapshot after every accepted create and stock change, in ``req_id`` order."""
+def _after_log(guitars: DataFrame, commands: DataFrame) -> DataFrame:
+    """Every guitar after the log, with ``changed`` where the log created it or changed its stock."""
     created = insert_with_ids(guitars, commands)
     known = known_guitars(guitars, created)
     sums = applied_deltas(commands, known).groupBy("id").agg(F.sum("delta").alias("_d"))
-    return (known.join(sums, "id", "left")
-            .select("id", "make", "model",
-                    (F.col("quantity") + F.coalesce(F.col("_d"), F.lit(0))).cast("bigint").alias("quantity")))
+    return known.join(sums, "id", "left").select(
+        "id", "make", "model", (F.col("quantity") + F.coalesce(F.col("_d"), F.lit(0))).cast("bigint").alias("quantity"),
+        (F.col("born").isNotNull() | F.col("_d").isNotNull()).alias("changed"))
+
+
+def replay_inventory(guitars: DataFrame, commands: DataFrame) -> DataFrame:
+    """The snapshot after every accepted create and stock change, in ``req_id`` order."""
+    return _after_log(guitars, commands).drop("changed")
+
+
+def changed_guitars(guitars: DataFrame, commands: DataFrame) -> DataFrame:
+    """The rows of :func:`replay_inventory` that the log created or changed."""
+    return _after_log(guitars, commands).filter("changed").drop("changed")
 
 
 def stock_history(guitars: DataFrame, commands: DataFrame) -> DataFrame:

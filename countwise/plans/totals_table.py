@@ -2,9 +2,9 @@
 
 Lines are merged in the order in which they landed, within each period
 (``load_id``, by default the UTC day of ``loaded_at``). The table remembers from
-when to when each merge went in each period, and a later merge skips lines that
-landed within such an interval: merging lines again is a no-op, and the rest of a
-period that was merged in part is still counted. Copies of a line are identical,
+when to when each merge went in each file and period, and a later merge skips lines of
+the file that landed within such an interval: merging lines again is a no-op, and the
+rest of a period that was merged in part, or for other files, is still counted. Copies of a line are identical,
 ``loaded_at`` included, so they fall in the same merge. Sums and maxima commute, so
 the result does not depend on the order of the periods.
 
@@ -29,7 +29,7 @@ TOTALS = T.StructType([
     T.StructField("file_id", T.LongType()), T.StructField("n_lines", T.LongType()),
     T.StructField("n_words", T.LongType()), T.StructField("last_loaded_at", T.TimestampType())])
 LOADS = T.StructType([
-    T.StructField("load_id", T.StringType()), T.StructField("first_loaded_at", T.TimestampType()),
+    T.StructField("file_id", T.LongType()), T.StructField("load_id", T.StringType()), T.StructField("first_loaded_at", T.TimestampType()),
     T.StructField("last_loaded_at", T.TimestampType())])
 
 
@@ -68,11 +68,11 @@ class FileTotalsTable:
     def merge(self, lines: DataFrame, load_id: Column | None = None) -> bool:
         """Merge the ``lines`` that no earlier merge covers; returns False when there was nothing new.
 
-        ``lines`` must hold all lines of each period that landed between the first and the last it has.
+        Of each file and period, ``lines`` must hold all that landed between the first and the last it has.
         """
         tagged = lines.withColumn("load_id", load_id if load_id is not None else daily_load())
-        covered = self.merged_loads().toDF("_load", "_from", "_to")
-        fresh = tagged.join(covered, (F.col("load_id") == F.col("_load"))
+        covered = self.merged_loads().toDF("_file", "_load", "_from", "_to")
+        fresh = tagged.join(covered, (F.col("file_id") == F.col("_file")) & (F.col("load_id") == F.col("_load"))
                             & F.col("loaded_at").between(F.col("_from"), F.col("_to")), "left_anti")
         per_line = one_per_key(fresh, ["file_id", "line_no"], "loaded_at",
                                tx.tokens("line").alias("n_words"), "load_id")
@@ -84,8 +84,7 @@ class FileTotalsTable:
             version_path(f"{self.root}/merges", v))
         if sums.isEmpty():
             return False
-        new_loads = sums.groupBy("load_id").agg(F.min("first_loaded_at").alias("first_loaded_at"),
-                                                F.max("last_loaded_at").alias("last_loaded_at"))
+        new_loads = sums.select("file_id", "load_id", "first_loaded_at", "last_loaded_at")
         per_file = sums.select("file_id", "n_lines", "n_words", "last_loaded_at")
         previous = self.totals()
         merged = (previous.unionByName(per_file)

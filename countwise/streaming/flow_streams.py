@@ -10,9 +10,10 @@ from pyspark.sql import types as T
 
 from countwise.functions.hashing import md5_slot
 from countwise.functions.timefn import hour_of
+from countwise.operators.keyed_table import KeyedTable
 from countwise.session import run_dir
 from countwise.sources.tables import read_table, read_table_stream
-from countwise.streaming.runner import drain, latest, merge_per_batch
+from countwise.streaming.runner import drain, upsert_per_batch
 
 STREAM_TOTALS = T.StructType([T.StructField("stream_id", T.LongType()),
                               T.StructField("total", T.LongType())])
@@ -25,10 +26,9 @@ def stream_fold_sum(spark: SparkSession, ticks: DataFrame, state: str) -> DataFr
     """Per-stream sums kept current; repeated deliveries are dropped across batches."""
     sums = (ticks.dropDuplicates(["stream_id", "seq"]).groupBy("stream_id")
             .agg(F.sum("x").cast("bigint").alias("total")))
-    drain(sums.writeStream.outputMode("update")
-          .foreachBatch(merge_per_batch(f"{state}/totals", ["stream_id"])), f"{state}/checkpoint")
-    found = latest(spark, f"{state}/totals", STREAM_TOTALS)
-    return found if found is not None else spark.createDataFrame([], STREAM_TOTALS)
+    table = KeyedTable(spark, f"{state}/totals", STREAM_TOTALS, ["stream_id"])
+    drain(sums.writeStream.outputMode("update").foreachBatch(upsert_per_batch(table)), f"{state}/checkpoint")
+    return table.read()
 
 
 def run_stream_fold_sum(spark: SparkSession, tables: str) -> DataFrame:
@@ -139,10 +139,9 @@ def stream_alert_counts_by_hour(spark: SparkSession, events: DataFrame, state: s
     counts = (events.dropDuplicates(["event_id"])
               .select("application", hour_of("date").alias("hour"))
               .groupBy("application", "hour").agg(F.count(F.lit(1)).alias("n_alerts")))
-    drain(counts.writeStream.outputMode("update")
-          .foreachBatch(merge_per_batch(f"{state}/counts", ["application", "hour"])), f"{state}/checkpoint")
-    found = latest(spark, f"{state}/counts", HOURLY_ALERTS)
-    return found if found is not None else spark.createDataFrame([], HOURLY_ALERTS)
+    table = KeyedTable(spark, f"{state}/counts", HOURLY_ALERTS, ["application", "hour"])
+    drain(counts.writeStream.outputMode("update").foreachBatch(upsert_per_batch(table)), f"{state}/checkpoint")
+    return table.read()
 
 
 def run_stream_alert_counts_by_hour(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countwise.operators.keyed_table import KeyedTable
 from countwise.operators.sinks import committed_versions, version_path, write_version
-from countwise.plans.inventory_jobs import accepted, replay_inventory
+from countwise.plans.inventory_jobs import accepted, changed_guitars
 from countwise.plans.registry_jobs import changes
 from countwise.plans.request_jobs import GUITAR_HOST, guitar_commands, routed_player_rows
 from countwise.session import run_dir
 from countwise.sources.tables import GUITARS, PLAYERS, read_table, read_table_stream
-from countwise.streaming.runner import drain, latest, merge_per_batch
+from countwise.streaming.runner import drain, upsert_per_batch
 
 
 def stream_player_registry(spark: SparkSession, players: DataFrame, log: DataFrame,
@@ -20,20 +21,18 @@ def stream_player_registry(spark: SparkSession, players: DataFrame, log: DataFra
 
     The state is one row per nickname, its latest command, removes included, so a
     replayed or late older add compares lower on ``req_id`` and cannot revive a
-    newer remove. Each batch upserts the nicknames it changed into the previous
-    registry version; removed nicknames are deleted.
+    newer remove. Each batch writes the nicknames it changed, removed ones included.
     """
     latest_change = (changes(routed_player_rows(log)).groupBy("nickname")
                      .agg(F.max_by("state", "req_id").alias("s"))
                      .select("nickname", F.col("s.present").alias("present"),
                              F.col("s.character_class").alias("character_class"),
                              F.col("s.level").alias("level")))
-    drain(latest_change.writeStream.outputMode("update")
-          .foreachBatch(merge_per_batch(f"{state}/registry", ["nickname"], initial=players,
-                                        present="present")),
+    registry = KeyedTable(spark, f"{state}/registry", PLAYERS, ["nickname"])
+    registry.begin(players)
+    drain(latest_change.writeStream.outputMode("update").foreachBatch(upsert_per_batch(registry, "present")),
           f"{state}/checkpoint")
-    found = latest(spark, f"{state}/registry", PLAYERS)
-    return found if found is not None else players
+    return registry.read()
 
 
 def run_stream_player_registry(spark: SparkSession, tables: str) -> DataFrame:
@@ -47,23 +46,23 @@ BEFORE_ALL, AFTER_ALL = -(1 << 63), (1 << 63) - 1
 
 
 class InventoryVersions:
-    """Inventory versions below ``root``, one per batch, right in any order of arrival.
+    """The inventory below ``root`` after every batch, right in any order of arrival.
 
-    Beside version ``n + 1`` stand the changes of batch ``n`` and a mark: the batch's
-    lowest request and the highest one of all so far. If a batch holds requests from
-    before the newest version's highest, it starts from the last version that has none
-    of the requests to be applied after it, and replays the kept changes from there. A
-    retried batch writes the same version again.
+    Batch ``n`` writes its commands, the guitars that they change, and a mark: its lowest
+    request and the highest one of all so far. If a batch holds requests from before the
+    highest, it starts from the last version that has none of the requests to be applied
+    after it, and replays the kept commands from there. A retried batch writes the same again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.inventory = KeyedTable(spark, f"{self.root}/inventory", GUITARS, ["id"])
 
     def begin(self, guitars: DataFrame) -> None:
         """Write the starting inventory, unless an earlier run did."""
+        self.inventory.begin(guitars)
         if not committed_versions(self.spark, f"{self.root}/marks"):
-            write_version(guitars, f"{self.root}/inventory", 0)
             self._mark(0, AFTER_ALL, BEFORE_ALL)
 
     def _mark(self, version: int, lowest: int, highest: int) -> None:
@@ -74,25 +73,25 @@ class InventoryVersions:
         return tuple(self.spark.read.parquet(version_path(f"{self.root}/marks", version)).first())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = accepted(guitar_commands(batch), "create_guitar", "add_quantity")
-        write_version(changes, f"{self.root}/changes", batch_id)
-        kept = self.spark.read.schema(changes.schema)
-        span = kept.parquet(version_path(f"{self.root}/changes", batch_id)).agg(
+        commands = accepted(guitar_commands(batch), "create_guitar", "add_quantity")
+        write_version(commands, f"{self.root}/commands", batch_id)
+        kept = self.spark.read.schema(commands.schema)
+        span = kept.parquet(version_path(f"{self.root}/commands", batch_id)).agg(
             F.coalesce(F.min("req_id"), F.lit(AFTER_ALL)), F.coalesce(F.max("req_id"), F.lit(BEFORE_ALL))).first()
         start, low = batch_id, span[0]
         lowest, highest = newest = self._marked(start)
         while highest >= low:
             start, low = start - 1, min(low, lowest)
             lowest, highest = self._marked(start)
-        base = self.spark.read.schema(GUITARS).parquet(version_path(f"{self.root}/inventory", start))
-        replayed = kept.parquet(*[version_path(f"{self.root}/changes", n) for n in range(start, batch_id + 1)])
-        write_version(replay_inventory(base, replayed), f"{self.root}/inventory", batch_id + 1)
+        replayed = kept.parquet(*[version_path(f"{self.root}/commands", n) for n in range(start, batch_id + 1)])
+        # All guitars created since that version are among the changed ones, so none keeps an id it had meanwhile.
+        self.inventory.upsert(changed_guitars(self.inventory.read(start), replayed), batch_id)
         self._mark(batch_id + 1, span[0], max(span[1], newest[1]))
 
 
 def stream_guitar_inventory(spark: SparkSession, guitars: DataFrame, log: DataFrame,
                             state: str) -> DataFrame:
-    """Inventory kept current batch by batch; batch ``n`` makes version ``n + 1``.
+    """Inventory kept current batch by batch.
 
     Requests are de-duplicated on ``req_id`` across batches (a create must not
     run twice) and apply in ``req_id`` order, whatever order they arrive in.
@@ -101,7 +100,7 @@ def stream_guitar_inventory(spark: SparkSession, guitars: DataFrame, log: DataFr
     versions.begin(guitars)
     requests = log.filter(F.col("host") == GUITAR_HOST).dropDuplicates(["req_id"])
     drain(requests.writeStream.foreachBatch(versions.apply), f"{state}/checkpoint")
-    return latest(spark, f"{state}/inventory", GUITARS)
+    return versions.inventory.read()
 
 
 def run_stream_guitar_inventory(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,9 +3,9 @@
 Every stream job has a checkpoint folder (the streaming engine's offsets and
 state) and an output folder, both below the shared folder, so a job can be
 stopped and started again and pick up exactly where its last committed batch
-ended. Results are written with ``foreachBatch`` as one version per batch
-(``v=<batch_id>``), so a replayed batch rewrites its own version with the same
-content and never touches another.
+ended. Results are written with ``foreachBatch``, small ones whole (``v=<batch_id>``)
+and keyed tables as the rows that changed, so a replayed batch rewrites its own
+version with the same content and never touches another.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from countwise.operators.sinks import committed_versions, read_latest, version_path, write_version
+from countwise.operators.keyed_table import KeyedTable
+from countwise.operators.sinks import read_latest, write_version
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -31,38 +32,10 @@ def version_per_batch(root: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
-def merge_per_batch(root: str, keys: list[str], initial: DataFrame | None = None,
-                    present: str | None = None) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink for update-mode results: upsert the changed keys into the previous version.
-
-    Version ``n + 1`` is version ``n`` (or ``initial`` for the first batch) with
-    the rows of the batch's keys replaced. With ``present``, rows whose
-    ``present`` column is false are deleted instead (tombstones).
-    """
+def upsert_per_batch(table: KeyedTable, present: str | None = None) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink for update-mode results: batch ``n`` writes just the keys that it changed."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # used twice below; computed again, it would update the state twice
-        try:
-            merge(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = [v for v in committed_versions(spark, root) if v <= batch_id]
-        if earlier:
-            previous = spark.read.parquet(version_path(root, earlier[-1]))
-        elif initial is not None:
-            previous = initial
-        else:
-            previous = None
-        changed = batch
-        if present:
-            changed = batch.filter(batch[present]).drop(present)
-        if previous is None:
-            nxt = changed
-        else:
-            nxt = previous.join(batch.select(*keys), keys, "left_anti").unionByName(changed)
-        write_version(nxt, root, batch_id + 1)
+        table.upsert(batch, batch_id, present)
     return sink
 
 

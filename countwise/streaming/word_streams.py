@@ -16,9 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from countwise.functions import text as tx
 from countwise.plans.text_jobs import file_body_counts, load_buckets, load_sessions
+from countwise.operators.keyed_table import KeyedTable
 from countwise.session import run_dir
 from countwise.sources.tables import read_table_stream
-from countwise.streaming.runner import drain, latest, merge_per_batch, version_per_batch
+from countwise.streaming.runner import drain, latest, upsert_per_batch, version_per_batch
 
 TOTALS = T.StructType([T.StructField("n_lines", T.LongType()),
                        T.StructField("total_words", T.LongType())])
@@ -88,14 +89,10 @@ class ResumableWordCount:
     """
 
     def __init__(self, spark: SparkSession, state: str):
-        self.spark = spark
         self.state = state.rstrip("/")
+        self._totals = KeyedTable(spark, f"{self.state}/totals", FILE_PROGRESS, ["file_id"])
         self._query: StreamingQuery | None = None
 
-    @property
-    def totals_root(self) -> str:
-        return f"{self.state}/totals"
-
     def run(self, lines: DataFrame) -> None:
         """Count all input available now, then stop."""
         self.start(lines).awaitTermination()
@@ -105,7 +102,7 @@ class ResumableWordCount:
         per_file = distinct_line_tokens(lines).groupBy("file_id").agg(
             F.count(F.lit(1)).alias("lines_done"), F.sum("n_words").cast("bigint").alias("n_words"))
         self._query = (per_file.writeStream.outputMode("update")
-                       .foreachBatch(merge_per_batch(self.totals_root, ["file_id"]))
+                       .foreachBatch(upsert_per_batch(self._totals))
                        .option("checkpointLocation", f"{self.state}/checkpoint")
                        .trigger(availableNow=True).start())
         return self._query
@@ -118,8 +115,7 @@ class ResumableWordCount:
 
     def progress(self) -> DataFrame:
         """Per file: lines done (the offset to report) and tokens so far."""
-        found = latest(self.spark, self.totals_root, FILE_PROGRESS)
-        return found if found is not None else self.spark.createDataFrame([], FILE_PROGRESS)
+        return self._totals.read()
 
 
 def run_resumable_word_count(spark: SparkSession, tables: str) -> DataFrame:
@@ -149,10 +145,10 @@ def stream_idle_flush(spark: SparkSession, lines: DataFrame, state: str, gap_min
     """
     per_line = (lines.select("file_id", "line_no", "loaded_at", tx.tokens("line").alias("n_words"))
                 .dropDuplicates(["file_id", "line_no"]))
+    table = KeyedTable(spark, f"{state}/buckets", LOAD_BUCKETS, ["file_id", "bucket"])
     drain(load_buckets(per_line, gap_minutes).writeStream.outputMode("update")
-          .foreachBatch(merge_per_batch(f"{state}/buckets", ["file_id", "bucket"])), f"{state}/checkpoint")
-    found = latest(spark, f"{state}/buckets", LOAD_BUCKETS)
-    return load_sessions(found if found is not None else spark.createDataFrame([], LOAD_BUCKETS), gap_minutes)
+          .foreachBatch(upsert_per_batch(table)), f"{state}/checkpoint")
+    return load_sessions(table.read(), gap_minutes)
 
 
 def run_stream_idle_flush(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,6 +24,19 @@ def test_rest_of_a_period_merged_in_part_is_counted(spark, first):
     assert got.agg(F.sum("n_lines")).first()[0] > 1000
 
 
+def test_files_merged_one_after_another(spark):
+    folder = data_dir("sf0.001")
+    lines = read_table(spark, folder, "text_lines")
+    files = [r.file_id for r in lines.select("file_id").distinct().orderBy("file_id").limit(4).collect()]
+    table = FileTotalsTable(spark, run_dir(spark, "totals_test"))
+    for file_id in files:  # their lines landed in turn, within the same days
+        assert table.merge(lines.filter(F.col("file_id") == file_id))
+    assert not table.merge(lines.filter(F.col("file_id").isin(files)))
+    expected = text_jobs.run_file_word_count(spark, folder).filter(F.col("file_id").isin(files))
+    assert rows(table.totals().select("file_id", "n_lines", "n_words")) == rows(
+        expected.select("file_id", "n_lines", "n_words"))
+
+
 def test_stopped_count_resumes(spark):
     from countwise.sources.tables import read_table_stream
     from countwise.streaming.word_streams import ResumableWordCount
