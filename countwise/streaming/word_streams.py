@@ -35,9 +35,9 @@ LOAD_BUCKETS = T.StructType([T.StructField("file_id", T.LongType()),
                              T.StructField("total", T.LongType())])
 
 
-def distinct_line_tokens(lines: DataFrame) -> DataFrame:
-    """Streaming ``(file_id, line_no, n_words)``, each line once across all batches."""
-    return (lines.select("file_id", "line_no", tx.tokens("line").alias("n_words"))
+def distinct_line_tokens(lines: DataFrame, *others: str) -> DataFrame:
+    """Streaming ``(file_id, line_no, n_words)`` and ``others``, each line once across all batches."""
+    return (lines.select("file_id", "line_no", *others, tx.tokens("line").alias("n_words"))
             .dropDuplicates(["file_id", "line_no"]))
 
 
@@ -143,8 +143,7 @@ def stream_idle_flush(spark: SparkSession, lines: DataFrame, state: str, gap_min
     The stream keeps tokens per file and stretch of loading time, where a late line
     just adds to its stretch; the report joins neighbouring stretches into sessions.
     """
-    per_line = (lines.select("file_id", "line_no", "loaded_at", tx.tokens("line").alias("n_words"))
-                .dropDuplicates(["file_id", "line_no"]))
+    per_line = distinct_line_tokens(lines, "loaded_at")
     table = KeyedTable(spark, f"{state}/buckets", LOAD_BUCKETS, ["file_id", "bucket"])
     drain(load_buckets(per_line, gap_minutes).writeStream.outputMode("update")
           .foreachBatch(upsert_per_batch(table)), f"{state}/checkpoint")
