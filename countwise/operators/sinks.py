@@ -9,6 +9,7 @@ so the version being read is never overwritten, and writing version ``n`` again
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -64,3 +65,26 @@ def read_latest(spark: SparkSession, root: str, schema) -> DataFrame | None:
     if not versions:
         return None
     return spark.read.schema(schema).parquet(version_path(root, versions[-1]))
+
+
+class BatchResults:
+    """Small results of each batch below ``root``, by name; a batch that comes again writes its own again."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def write(self, name: str, version: int, df: DataFrame) -> DataFrame:
+        path = write_version(df, f"{self.root}/{name}", version)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def next_version(self, name: str) -> int:
+        return max(committed_versions(self.spark, f"{self.root}/{name}"), default=-1) + 1
+
+    def read(self, name: str, schema: StructType, version: int | None = None, before: int | None = None) -> DataFrame:
+        """One version, those ``before`` another, or all of them together; empty if there is none."""
+        chosen = [v for v in committed_versions(self.spark, f"{self.root}/{name}")
+                  if version in (None, v) and (before is None or v < before)]
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[version_path(f"{self.root}/{name}", v) for v in chosen])

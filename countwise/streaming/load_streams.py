@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from countwise.operators.keyed_table import KeyedTable
 from countwise.operators.sessions import sessions_of
-from countwise.operators.sinks import committed_versions, version_path, write_version
+from countwise.operators.sinks import BatchResults
 from countwise.plans.text_jobs import DISTINCT_LINES_SQL, TOKENS_SQL, load_buckets
 from countwise.session import run_dir
 from countwise.sources.tables import read_table, read_table_stream
@@ -37,26 +37,6 @@ _REACHED = T.StructType([T.StructField("reached", T.LongType()), T.StructField("
 _START = 0
 
 
-class _Versions:
-    """Small results of each batch below ``root``, by name."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def write(self, name: str, version: int, df: DataFrame) -> DataFrame:
-        path = write_version(df, f"{self.root}/{name}", version)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def read(self, name: str, schema: T.StructType, version: int | None = None) -> DataFrame:
-        """Version ``version``, or all of them together; empty if there is none."""
-        found = committed_versions(self.spark, f"{self.root}/{name}")
-        chosen = [v for v in found if version is None or v == version]
-        if not chosen:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[version_path(f"{self.root}/{name}", v) for v in chosen])
-
-
 class LoadSessionReports:
     """Load sessions of files, each reported once and never revised.
 
@@ -71,7 +51,7 @@ class LoadSessionReports:
     """
 
     def __init__(self, spark: SparkSession, state: str, gap_minutes: int = 30, lateness_minutes: int = 60):
-        self._kept = _Versions(spark, state)
+        self._kept = BatchResults(spark, state)
         self._checkpoint = f"{state.rstrip('/')}/checkpoint"
         self._gap = gap_minutes
         self._lateness = lateness_minutes * 60_000_000
@@ -83,14 +63,11 @@ class LoadSessionReports:
 
     def finish(self) -> None:
         """The input has ended: report every open session. Does nothing the second time."""
-        batch_id = self._batches()
+        batch_id = self._kept.next_version("reached") - 1
         reached, ended = self._reached(batch_id)
         if not ended:
             self._report(self._kept.read("open", LOAD_BUCKETS, batch_id), batch_id, reached, True)
 
-    def _batches(self) -> int:
-        return max(committed_versions(self._kept.spark, f"{self._kept.root}/reached"), default=0)
-
     def _reached(self, version: int) -> tuple[int, bool]:
         row = self._kept.read("reached", _REACHED, version).first()
         return tuple(row) if row else (_START, False)
@@ -99,7 +76,7 @@ class LoadSessionReports:
         before = self._reached(batch_id)[0]
         arrived = self._kept.write("arrived", batch_id, batch)
         latest = arrived.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
-        if self._reached(self._batches())[1]:
+        if self._reached(self._kept.next_version("reached") - 1)[1]:
             if latest is not None:
                 raise ValueError("lines came after the end of the input")
             return
@@ -162,13 +139,13 @@ class CountSittings:
     """
 
     def __init__(self, spark: SparkSession, state: str):
-        self._kept = _Versions(spark, state)
+        self._kept = BatchResults(spark, state)
         self._checkpoint = f"{state.rstrip('/')}/checkpoint"
 
     def sit(self, lines: DataFrame, until: int) -> None:
         """Count all lines that landed before ``until`` (microseconds since 1970), then stop."""
-        stops = committed_versions(self._kept.spark, f"{self._kept.root}/stops")
-        last = self._kept.read("stops", _STOPS, stops[-1]).first() if stops else (_START, 0, 0, 0, 0)
+        stops = self._kept.next_version("stops")
+        last = self._kept.read("stops", _STOPS, stops - 1).first() or (_START, 0, 0, 0, 0)
         if until < last[0]:
             raise ValueError("the count was already stopped later than that")
         drain(distinct_line_tokens(lines, "loaded_at").writeStream.foreachBatch(self._take), self._checkpoint)
@@ -176,9 +153,8 @@ class CountSittings:
         new = self._kept.read("landed", _LANDED).filter(
             (landed < until) & ((landed >= last[0]) | (F.col("batch_id") >= last[1])))
         n, words = new.agg(F.coalesce(F.sum("n_lines"), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
-        batches = len(committed_versions(self._kept.spark, f"{self._kept.root}/landed"))
-        self._kept.write("stops", len(stops), self._kept.spark.createDataFrame(
-            [(until, batches, n, last[3] + n, last[4] + words)], _STOPS).coalesce(1))
+        self._kept.write("stops", stops, self._kept.spark.createDataFrame(
+            [(until, self._kept.next_version("landed"), n, last[3] + n, last[4] + words)], _STOPS).coalesce(1))
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         self._kept.write("landed", batch_id, batch.groupBy("loaded_at").agg(

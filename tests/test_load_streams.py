@@ -7,7 +7,7 @@ from conftest import data_dir, duck, rows, sql_rows
 from countwise.plans import text_jobs
 from countwise.session import run_dir
 from countwise.sources.tables import TEXT_LINES, read_table
-from countwise.streaming import load_streams
+from countwise.streaming import load_streams, mark_streams
 
 HOUR = 3_600_000_000
 
@@ -94,3 +94,24 @@ def test_sittings_count_lines_that_come_in_late(spark, lines):
         count.sit(stream(spark, folder), 1 << 60)
     done = count._kept.read("stops", load_streams._STOPS).orderBy(F.desc("lines_done")).first()
     assert (done.lines_done, done.total_words) == tuple(text_jobs.corpus_word_count(lines).first())
+
+
+@pytest.mark.parametrize("parts", [1, 6])
+def test_marks_come_out_once_they_are_certain(spark, lines, parts):
+    # Some files skip a number, and of others the first line comes last.
+    held = lines.filter("not (file_id % 3 = 1 and line_no = 3) and (file_id % 3 != 0 or line_no > 0)").union(
+        lines.filter("file_id % 3 = 0 and line_no = 0").withColumn("loaded_at", F.lit("2026-03-02").cast("timestamp")))
+    folder, state = landed_in_parts(spark, held, parts), run_dir(spark, "mark_reports")
+    reports = mark_streams.ProgressMarkReports(spark, state)
+    reports.run(stream(spark, folder))
+    during = rows(reports.marks())
+    again = mark_streams.ProgressMarkReports(spark, state)  # as after a restart
+    again.run(stream(spark, folder))
+    again.finish()
+    again.finish()
+    final = rows(again.marks())
+    con = duck(data_dir("sf0.001"))
+    con.register("held_arrow", held.toArrow())
+    expected = sql_rows(con, mark_streams.STREAM_PROGRESS_MARKS_SQL.replace("text_lines", "held_arrow"))
+    assert final == expected
+    assert 0 < len(during) < len(final) and set(during) <= set(final)
