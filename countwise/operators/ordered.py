@@ -151,22 +151,33 @@ def carry_forward(df: DataFrame, *, partition_by: Sequence[str], chunk: Column,
                     .alias(out)))
 
 
-def whole_table_totals(df: DataFrame, *, order: Sequence[Column], sums: Sequence[str] = (),
+def whole_table_totals(df: DataFrame, *, order: Sequence[Column], partition_by: Sequence[str] = (),
+                       sums: Sequence[str] = (), maxes: Sequence[str] = (), exclusive: bool = False,
                        position: str | None = None, suffix: str = "_running") -> DataFrame:
-    """Running count and sums over the whole table in ``order``, which must be unique.
+    """Running count, sums and maxima over the whole table, or each of a few keys, in ``order``, which must be unique.
 
-    Rows are dealt into ranges of the full order, so no value of a leading column,
-    however common, gathers in one task. Only one row per range is combined in one place.
-    Adds ``<col><suffix>`` for each sum, and the 1-based ``position`` if a name is given.
+    Rows are dealt into ranges of the full order by their number, so neither a common
+    value of a leading column nor a wide gap between ordering values matters. Only one row
+    per range and key is combined in one place. Adds ``<col><suffix>`` for each sum and
+    maximum, covering rows at or before the current one (strictly before with
+    ``exclusive``), and the 1-based ``position`` if a name is given.
     """
-    ranged = _reused(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    counted = {"_n": F.count(F.lit(1)), **{f"_s{j}": F.sum(c) for j, c in enumerate(sums)}}
-    offsets = ranged.groupBy("_range").agg(*[total.alias(n) for n, total in counted.items()]).select(
-        "_range", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(n) for n in counted])
-    within = Window.partitionBy("_range").orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, 0)
+    part = list(partition_by)
+    ranged = _reused(df.repartitionByRange(*part, *order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*part).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counted = {"_n": F.count(F.lit(1)), **{f"_s{j}": F.sum(c) for j, c in enumerate(sums)},
+               **{f"_m{j}": F.max(c) for j, c in enumerate(maxes)}}
+    offsets = ranged.groupBy(*part, "_range").agg(*[total.alias(n) for n, total in counted.items()]).select(
+        *[F.col(c).alias(f"_k{i}") for i, c in enumerate(part)], F.col("_range").alias("_in"),
+        *[(F.max(n).over(earlier) if n.startswith("_m") else F.coalesce(F.sum(n).over(earlier), F.lit(0))).alias(n)
+          for n in counted])
+    within = Window.partitionBy("_range", *part).orderBy(*order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
     added = [(F.col("_n") + F.row_number().over(within)).alias(position)] if position else []
     added += [(F.col(f"_s{j}") + F.coalesce(F.sum(c).over(so_far), F.lit(0))).alias(f"{c}{suffix}")
               for j, c in enumerate(sums)]
-    return ranged.join(offsets, "_range").select(*df.columns, *added)
+    added += [F.greatest(f"_m{j}", F.max(c).over(so_far)).alias(f"{c}{suffix}") for j, c in enumerate(maxes)]
+    same = F.col("_range") == F.col("_in")
+    for i, c in enumerate(part):
+        same &= F.col(c).eqNullSafe(F.col(f"_k{i}"))
+    return ranged.join(offsets, same).select(*df.columns, *added)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from countwise.functions.hashing import md5_slot
 from countwise.functions.timefn import hour_of
 from countwise.operators.basic import one_per_key
-from countwise.operators.ordered import chunk_of, running_totals
+from countwise.operators.ordered import whole_table_totals
 from countwise.operators.sessions import session_buckets, sessions_of
 from countwise.operators.sinks import write_table
 from countwise.session import run_dir
@@ -156,13 +156,12 @@ def late_alerts(events: DataFrame) -> DataFrame:
     """Alerts raised before some alert that arrived earlier (smaller event_id), with the lateness.
 
     Lateness needs the running maximum of ``date`` over all earlier arrivals, a
-    global order; it is computed chunk by chunk of ``event_id`` so the running
+    global order; it is computed range by range of ``event_id`` so the running
     maximum never runs in one task.
     """
-    out = running_totals(alerts(events).select("event_id", "application", "date")
-                         .withColumn("_us", F.unix_micros("date")),
-                         levels=[(chunk_of("event_id"), True)], order=[F.col("event_id")],
-                         maxes=["_us"], exclusive=True)
+    out = whole_table_totals(alerts(events).select("event_id", "application", "date")
+                             .withColumn("_us", F.unix_micros("date")),
+                             order=[F.col("event_id")], maxes=["_us"], exclusive=True)
     lateness = F.floor((F.col("_us_running") - F.col("_us")) / F.lit(1_000_000)).cast("bigint")
     return (out.withColumn("lateness_seconds", lateness)
             .filter(F.col("_us_running") > F.col("_us"))

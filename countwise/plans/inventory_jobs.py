@@ -2,7 +2,7 @@
 
 Commands apply in ``req_id`` order, but the replay never walks the log one
 command at a time. A create's id is ``largest snapshot id + its rank among
-creates`` (a gap-free numbering computed chunk by chunk of ``req_id``). Guitars
+creates`` (a gap-free numbering computed range by range of ``req_id``). Guitars
 are never deleted, so a stock change applies exactly when its guitar was in the
 snapshot or was created by an earlier request; the final stock is then a
 grouped sum, and the stock as of any request is a running sum per guitar.
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.operators.basic import one_per_key
-from countwise.operators.ordered import chunk_of, running_totals
+from countwise.operators.ordered import chunk_of, running_totals, whole_table_totals
 from countwise.operators.sinks import read_latest, write_table, write_version
 from countwise.plans.request_jobs import guitar_commands
 from countwise.session import run_dir
@@ -32,8 +32,7 @@ def accepted(commands: DataFrame, *names: str) -> DataFrame:
 def insert_with_ids(guitars: DataFrame, commands: DataFrame) -> DataFrame:
     """Accepted creates with gap-free ids continuing after the snapshot's largest id."""
     creates = accepted(commands, "create_guitar").select("req_id", "make", "model", "quantity")
-    ranked = running_totals(creates, levels=[(chunk_of("req_id"), True)],
-                            order=[F.col("req_id")], position="_rank")
+    ranked = whole_table_totals(creates, order=[F.col("req_id")], position="_rank")
     base = guitars.agg(F.coalesce(F.max("id"), F.lit(-1)).cast("bigint")).scalar()
     return ranked.select("req_id", (base + F.col("_rank")).cast("bigint").alias("id"),
                          "make", "model", F.col("quantity").cast("bigint").alias("quantity"))

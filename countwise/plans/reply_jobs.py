@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.functions import records as rc
-from countwise.operators.ordered import carry_forward, chunk_of, running_totals
+from countwise.operators.ordered import carry_forward, chunk_of, whole_table_totals
 from countwise.operators.sinks import write_table
 from countwise.plans import inventory_jobs, registry_jobs
 from countwise.session import run_dir
@@ -46,11 +46,11 @@ def guitar_responses(guitars: DataFrame, commands: DataFrame) -> DataFrame:
         return F.coalesce(now.cast("int"), F.lit(0)) - F.coalesce(was.cast("int"), F.lit(0))
 
     now, was = F.col("now"), F.col("was")
-    counted = running_totals(
+    counted = whole_table_totals(
         stock.withColumns({"listed": change(now.isNotNull(), was.isNotNull()), "stocked": change(now > 0, was > 0),
                            "sold_out": change(now == 0, was == 0),
                            "changed": F.when(now.isNotNull(), F.col("req_id"))}),
-        levels=[(chunk_of("req_id"), True)], order=[F.col("req_id")],
+        order=[F.col("req_id")],
         sums=["listed", "stocked", "sold_out"], maxes=["changed"])
     start = guitars.agg(F.count(F.lit(1)), F.count_if(F.col("quantity") > 0), F.count_if(F.col("quantity") == 0)).first()
     count = (F.when(F.col("command") == "list_guitars", F.col("listed_running") + start[0])
@@ -97,8 +97,9 @@ def player_responses(players: DataFrame, commands: DataFrame) -> DataFrame:
         F.when(command == "list_players", every).otherwise(one).alias("scope"), "req_id",
         F.lit(0).cast("bigint").alias("players"), F.lit(None).cast("bigint").alias("changed"),
         F.lit(True).alias("listing"))
-    counts = running_totals(moved.unionByName(listings), partition_by=["scope"], levels=[(chunk_of("req_id"), True)],
-                            order=[F.col("req_id")], sums=["players"], maxes=["changed"]).filter("listing")
+    counts = whole_table_totals(
+        moved.unionByName(listings), partition_by=["scope"], order=[F.col("req_id"), F.col("listing")],
+        sums=["players"], maxes=["changed"]).filter("listing")
     listed = counts.select("req_id", _listing(F.col("players_running"), F.col("changed_running")).alias("listing"))
     record = rc.player_json("nickname", "was.character_class", "was.level")
     return _replies(answered.withColumn("record", record).join(listed, "req_id", "left"), F.col("listing"))

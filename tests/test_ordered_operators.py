@@ -80,6 +80,21 @@ def test_whole_table_totals_match_brute_force(spark, data):
     assert got == [(i + 1, k, o, sum(v for _, _, v in order[: i + 1])) for i, (k, o, _) in enumerate(order)]
 
 
+@settings(max_examples=12, deadline=None)
+@given(keys, st.booleans())
+def test_totals_of_each_key_over_ranges(spark, data, exclusive):
+    df = spark.createDataFrame([(k or None, o * 70_000, v) for k, o, v in data], "k long, o long, v long").repartition(3)
+    out = whole_table_totals(df, partition_by=["k"], order=[F.col("o")], sums=["v"], position="pos", exclusive=exclusive)
+    out = whole_table_totals(out, partition_by=["k"], order=[F.col("o")], maxes=["v"], exclusive=exclusive, suffix="_most")
+    got = sorted(((r.k or 0, r.o, r.pos, r.v_running, r.v_most) for r in out.collect()), key=repr)
+    expected = []
+    for k, o, _ in data:
+        before = [v for kk, oo, v in data if kk == k and (oo < o or oo == o and not exclusive)]
+        position = sum(kk == k and oo <= o for kk, oo, _ in data)
+        expected.append((k, o * 70_000, position, sum(before), max(before, default=None)))
+    assert got == sorted(expected, key=repr)
+
+
 def test_partition_row_counts(spark):
     df = spark.createDataFrame([(1, 1), (1, 9), (2, 5)], "k long, o long")
     out = running_totals(df, partition_by=["k"], levels=[(chunk_of("o", 4), True)], order=[F.col("o")], count="n")
