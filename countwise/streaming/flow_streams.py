@@ -39,9 +39,10 @@ def run_stream_fold_sum(spark: SparkSession, tables: str) -> DataFrame:
 class AckedConsumer:
     """A consumer that acknowledges each delivered batch, with init, complete and fail signals.
 
-    Signals are small marker files in ``root``: ``_INIT`` before the first batch,
+    Signals are small marker files in ``root``: ``_INIT`` before the first batch of a run,
     ``_ACK_<n>`` once batch ``n`` is stored in ``batch=<n>``, ``_COMPLETE`` at
-    the end of input and ``_FAILED`` with the error. The streaming engine hands
+    the end of input and ``_FAILED`` with the error. Those of a run carry its number, so
+    what an earlier run ended with says nothing about this one. The streaming engine hands
     over batch ``n + 1`` only after batch ``n``'s handler returned, so each
     acknowledgement gates the next batch; a replayed batch overwrites its own
     folder, so no element is stored twice.
@@ -56,32 +57,52 @@ class AckedConsumer:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def begin(self) -> None:
+        """Start a run: whatever the last one signalled is past."""
+        self._create(f"_INIT.{self._run() + 1}")
+
     def signal(self, name: str, payload: dict | None = None) -> None:
+        """Signal something about the current run."""
+        self._create(f"{name}.{self._run()}", payload)
+
+    def _run(self) -> int:
+        return max((int(n.split(".")[1]) for n in self._files() if n.startswith("_INIT.")), default=0)
+
+    def _create(self, name: str, payload: dict | None = None) -> None:
         jvm, fs = self._fs()
         out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}"), True)
         out.write(bytearray(json.dumps(payload or {}).encode()))
         out.close()
 
     def signals(self) -> list[str]:
+        """Acknowledgements of all runs, and what the current run has signalled."""
+        names, run = self._files(), f".{self._run()}"
+        return sorted(n.removesuffix(run) for n in names if n.endswith(run) or "." not in n)
+
+    def _files(self) -> list[str]:
         jvm, fs = self._fs()
         base = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(base):
             return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(base)
-                      if s.getPath().getName().startswith("_") and s.isFile())
+        return [s.getPath().getName() for s in fs.listStatus(base)
+                if s.getPath().getName().startswith("_") and s.isFile()]
 
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
-        self.signal(f"_ACK_{batch_id:08d}")
+        self._create(f"_ACK_{batch_id:08d}")
 
     def content(self) -> DataFrame:
-        return self.spark.read.schema(ELEMENTS).parquet(f"{self.root}/batch=*")
+        """The elements of all acknowledged batches."""
+        acked = [int(n.removeprefix("_ACK_")) for n in self._files() if n.startswith("_ACK_")]
+        if not acked:
+            return self.spark.createDataFrame([], ELEMENTS)
+        return self.spark.read.schema(ELEMENTS).parquet(*[f"{self.root}/batch={n}" for n in sorted(acked)])
 
 
 def acked_delivery(spark: SparkSession, ticks: DataFrame, state: str) -> DataFrame:
     """Deliver every element once to an :class:`AckedConsumer`; returns what the consumer holds."""
     consumer = AckedConsumer(spark, f"{state}/consumer")
-    consumer.signal("_INIT")
+    consumer.begin()
     elements = ticks.dropDuplicates(["stream_id", "seq"]).select("stream_id", "seq", "x")
     try:
         drain(elements.writeStream.foreachBatch(consumer.deliver), f"{state}/checkpoint")
@@ -89,9 +110,6 @@ def acked_delivery(spark: SparkSession, ticks: DataFrame, state: str) -> DataFra
         consumer.signal("_FAILED", {"error": str(err)})
         raise
     consumer.signal("_COMPLETE")
-    acked = [n for n in consumer.signals() if n.startswith("_ACK_")]
-    if not acked:
-        return spark.createDataFrame([], ELEMENTS)
     return consumer.content()
 
 

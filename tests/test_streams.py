@@ -123,6 +123,28 @@ def test_acked_delivery_signals_and_exactly_once(spark, tables):
     assert len([s for s in signals if s.startswith("_ACK_")]) == 4
 
 
+def test_acked_delivery_resumes_after_a_failure(spark, tables, monkeypatch):
+    ticks = read_table(spark, tables, "ticks")
+    folder, state = _split_into_files(ticks, _scratch(spark, "ticks-r"), "seq", 3), _scratch(spark, "acked-r")
+    deliver, consumer = flow_streams.AckedConsumer.deliver, flow_streams.AckedConsumer(spark, f"{state}/consumer")
+
+    def failing(self, batch, batch_id):
+        if batch_id == 1:
+            batch.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")  # stored, but never acknowledged
+            raise RuntimeError("lost the consumer")
+        deliver(self, batch, batch_id)
+
+    monkeypatch.setattr(flow_streams.AckedConsumer, "deliver", failing)
+    with pytest.raises(Exception, match="lost the consumer"):
+        flow_streams.acked_delivery(spark, _stream(spark, folder, TICKS), state)
+    assert consumer.signals() == ["_ACK_00000000", "_FAILED", "_INIT"]
+    assert 0 < consumer.content().count() < flow_jobs.elements(ticks).count() / 2
+    monkeypatch.setattr(flow_streams.AckedConsumer, "deliver", deliver)
+    got = flow_streams.acked_delivery(spark, _stream(spark, folder, TICKS), state)
+    assert rows(got) == rows(flow_jobs.elements(ticks))
+    assert consumer.signals() == [f"_ACK_0000000{n}" for n in range(3)] + ["_COMPLETE", "_INIT"]
+
+
 def test_fold_sum_stream_matches_batch(spark, tables):
     ticks = read_table(spark, tables, "ticks")
     folder = _split_into_files(ticks, _scratch(spark, "ticks-f"), "stream_id", 3, reverse=True)
