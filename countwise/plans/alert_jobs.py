@@ -180,3 +180,54 @@ FROM m WHERE prev_max > date
 def run_late_alerts(spark: SparkSession, tables: str) -> DataFrame:
     return late_alerts(read_table(spark, tables, "pager_events"))
 
+
+def alert_cascades(events: DataFrame, window_seconds: int = 60) -> DataFrame:
+    """How many alerts of each application come shortly before or after one of another application.
+
+    Time is cut into buckets as wide as the window. An alert has a follower in its own bucket
+    if the other application's last alert there is later, and in the next bucket if the first
+    alert there is near enough; earlier alerts likewise. So the first and last alert of each
+    application and bucket decide everything, and no pairs of alerts are built, however many
+    a burst holds.
+    """
+    window = window_seconds * 1_000_000
+    counted = (one_per_key(events, ["event_id"], "application", F.unix_micros("date").alias("at"))
+               .groupBy("application", "at").agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("bucket", F.floor(F.col("at") / window)))
+    spans = counted.groupBy("application", "bucket").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    # Each span as seen from its own bucket (0), from the one before it (-1) and from the one after it (1).
+    seen = spans.select("*", F.explode(F.array(*[F.lit(i) for i in (-1, 0, 1)])).alias("from"))
+    around = seen.groupBy((F.col("bucket") + F.col("from")).alias("bucket"),
+                          F.col("application").alias("other_application")).agg(
+        F.max(F.when(F.col("from") == 0, F.col("last"))).alias("last_here"),
+        F.min(F.when(F.col("from") == -1, F.col("first"))).alias("first_after"),
+        F.min(F.when(F.col("from") == 0, F.col("first"))).alias("first_here"),
+        F.max(F.when(F.col("from") == 1, F.col("last"))).alias("last_before"))
+    at = F.col("at")
+    followed = (F.col("last_here") > at) | (F.col("first_after") <= at + window)
+    preceded = (F.col("first_here") < at) | (F.col("last_before") >= at - window)
+    pairs = (counted.join(around, "bucket").filter(F.col("application") != F.col("other_application"))
+             .groupBy("application", "other_application")
+             .agg(F.sum(F.when(followed, F.col("n")).otherwise(0)).alias("n_followed"),
+                  F.sum(F.when(preceded, F.col("n")).otherwise(0)).alias("n_preceded"))
+             .filter("n_followed > 0 or n_preceded > 0"))
+    totals = counted.groupBy("application").agg(F.sum("n").alias("n_alerts"))
+    return pairs.join(totals, "application").select(
+        "application", "other_application", "n_alerts", "n_followed", "n_preceded")
+
+
+ALERT_CASCADES_SQL = """
+WITH a AS (SELECT DISTINCT event_id, application, date FROM pager_events),
+p AS (SELECT x.application, y.application AS other_application, x.event_id,
+             bool_or(y.date > x.date) AS followed, bool_or(y.date < x.date) AS preceded
+      FROM a x JOIN a y ON y.application <> x.application AND y.date <> x.date
+                       AND y.date BETWEEN x.date - INTERVAL 1 MINUTE AND x.date + INTERVAL 1 MINUTE
+      GROUP BY ALL)
+SELECT application, other_application, (SELECT count(*) FROM a WHERE a.application = p.application) AS n_alerts,
+       count_if(followed)::BIGINT AS n_followed, count_if(preceded)::BIGINT AS n_preceded
+FROM p GROUP BY application, other_application
+"""
+
+
+def run_alert_cascades(spark: SparkSession, tables: str) -> DataFrame:
+    return alert_cascades(read_table(spark, tables, "pager_events"))

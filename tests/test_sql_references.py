@@ -8,6 +8,7 @@ from countwise.plans import flow_jobs as flows
 from countwise.plans import request_jobs as requests
 from countwise.plans import text_jobs as text
 from countwise.plans import totals_table as totals
+from countwise.plans import word_index
 
 CASES = [
     (text.run_corpus_word_count, text.CORPUS_WORD_COUNT_SQL),
@@ -27,6 +28,7 @@ CASES = [
     (text.run_line_anomalies, text.LINE_ANOMALIES_SQL),
     (text.run_word_frequencies, text.WORD_FREQUENCIES_SQL),
     (text.run_file_word_weights, text.FILE_WORD_WEIGHTS_SQL),
+    (word_index.run_word_index, word_index.WORD_INDEX_SQL),
     (text.run_top_words, text.TOP_WORDS_SQL),
     (text.run_top_lines_by_words, text.TOP_LINES_BY_WORDS_SQL),
     (text.run_hourly_word_totals, text.HOURLY_WORD_TOTALS_SQL),
@@ -49,6 +51,7 @@ CASES = [
     (alerts.run_latest_alert_per_application, alerts.LATEST_ALERT_PER_APPLICATION_SQL),
     (alerts.run_alert_counts_by_hour, alerts.ALERT_COUNTS_BY_HOUR_SQL),
     (alerts.run_late_alerts, alerts.LATE_ALERTS_SQL),
+    (alerts.run_alert_cascades, alerts.ALERT_CASCADES_SQL),
     (requests.run_guitar_json_encode, requests.GUITAR_JSON_ENCODE_SQL),
     (requests.run_player_json_encode, requests.PLAYER_JSON_ENCODE_SQL),
     (requests.run_request_volume_by_route, requests.REQUEST_VOLUME_BY_ROUTE_SQL),
