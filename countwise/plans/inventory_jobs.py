@@ -10,7 +10,7 @@ grouped sum, and the stock as of any request is a running sum per guitar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.operators.basic import one_per_key
@@ -20,8 +20,8 @@ from countwise.plans.request_jobs import guitar_commands
 from countwise.session import run_dir
 from countwise.sources.tables import GUITARS, read_table
 
-# Snapshot rows sort before every logged command.
-BEFORE_LOG = -(1 << 62)
+# Snapshot rows sort before every logged command, and what never happened after it.
+BEFORE_LOG, AFTER_LOG = -(1 << 62), 1 << 62
 GUITAR_COLS = ["id", "make", "model", "quantity"]
 
 
@@ -148,6 +148,54 @@ def stockouts(guitars: DataFrame, commands: DataFrame, received: DataFrame) -> D
                  F.count_if(event == "find").alias("n_lookups")))
 
 
+def stock_ageing(guitars: DataFrame, commands: DataFrame, received: DataFrame) -> DataFrame:
+    """Every unit of stock from the delivery that brought it in to the request that took it out.
+
+    The units that came in are numbered per guitar, and so are those that went out; equal
+    numbers belong together. Each change covers a stretch of numbers. Where a stretch begins
+    on either side, the latest delivery and the latest sale so far are the ones that meet
+    there, and they do so until the first of the two ends. No unit gets a row of its own.
+    ``received`` gives ``received_at`` of each ``req_id``.
+    """
+    created = insert_with_ids(guitars, commands)
+    logged = (created.select("id", "req_id", "quantity")
+              .unionByName(applied_deltas(commands, known_guitars(guitars, created)).withColumnRenamed("delta", "quantity"))
+              .join(received, "req_id"))
+    before = guitars.select("id", F.lit(BEFORE_LOG).alias("req_id"), "quantity",
+                            F.lit(None).cast("timestamp").alias("received_at"))
+    moves = logged.unionByName(before).filter("quantity <> 0").withColumns(
+        {"came": F.greatest("quantity", F.lit(0)), "went": F.greatest(-F.col("quantity"), F.lit(0))})
+    numbered = whole_table_totals(moves, partition_by=["id"], order=[F.col("id"), F.col("req_id")], sums=["came", "went"])
+    came_in = F.col("quantity") > 0
+    until = F.when(came_in, F.col("came_running")).otherwise(F.col("went_running"))
+    stretch = F.struct("req_id", until.alias("until"), F.col("received_at").alias("at"))
+    begins = numbered.select("id", (until - F.abs("quantity")).alias("start"), F.when(came_in, stretch).alias("source"),
+                             F.when(~came_in, stretch).alias("target"))
+    # Past the last unit of a side comes a stretch without end, which stands for nothing.
+    nothing = F.struct(F.lit(AFTER_LOG).alias("req_id"), F.lit(AFTER_LOG).alias("until"),
+                       F.lit(None).cast("timestamp").alias("at"))
+    none = F.lit(None).cast(begins.schema["source"].dataType)
+    totals = moves.groupBy("id").agg(F.sum("came").alias("came"), F.sum("went").alias("went"))
+    ends = totals.select("id", F.inline(F.array(
+        F.struct(F.col("came").alias("start"), nothing.alias("source"), none.alias("target")),
+        F.struct(F.col("went").alias("start"), none.alias("source"), nothing.alias("target")))))
+    places = begins.unionByName(ends).groupBy("id", "start").agg(
+        F.max("source").alias("source"), F.max("target").alias("target"))
+    met = whole_table_totals(places, partition_by=["id"], order=[F.col("id"), F.col("start")], maxes=["source", "target"])
+    source, target = F.col("source_running"), F.col("target_running")
+    unsold, missing = target["req_id"] == AFTER_LOG, source["req_id"] == AFTER_LOG
+
+    def request(side: Column) -> Column:
+        return F.when(~side["req_id"].isin(BEFORE_LOG, AFTER_LOG), side["req_id"])
+
+    return met.filter(~(unsold & missing)).select(
+        "id", (F.col("start") + 1).alias("first_unit"),
+        (F.least(source["until"], target["until"]) - F.col("start")).alias("units"),
+        F.when(unsold, "in_stock").when(missing, "owed").otherwise("sold").alias("state"),
+        request(source).alias("in_req_id"), request(target).alias("out_req_id"),
+        source["at"].alias("in_at"), target["at"].alias("out_at"))
+
+
 def stock_by_make(inventory: DataFrame) -> DataFrame:
     q = F.col("quantity")
     return inventory.groupBy("make").agg(
@@ -192,9 +240,16 @@ def run_lookup_guitars(spark: SparkSession, tables: str) -> DataFrame:
     return lookup_guitars(*_inputs(spark, tables))
 
 
+def _received(spark: SparkSession, tables: str) -> DataFrame:
+    return one_per_key(read_table(spark, tables, "http_requests"), ["req_id"], "received_at")
+
+
 def run_guitar_stockouts(spark: SparkSession, tables: str) -> DataFrame:
-    received = one_per_key(read_table(spark, tables, "http_requests"), ["req_id"], "received_at")
-    return stockouts(*_inputs(spark, tables), received)
+    return stockouts(*_inputs(spark, tables), _received(spark, tables))
+
+
+def run_guitar_stock_ageing(spark: SparkSession, tables: str) -> DataFrame:
+    return stock_ageing(*_inputs(spark, tables), _received(spark, tables))
 
 
 def _replayed(spark: SparkSession, tables: str) -> DataFrame:
