@@ -48,9 +48,10 @@ class AckedConsumer:
     folder, so no element is stored twice.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = ELEMENTS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -91,12 +92,15 @@ class AckedConsumer:
         batch.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
         self._create(f"_ACK_{batch_id:08d}")
 
+    def acknowledged(self, batch_id: int) -> bool:
+        return f"_ACK_{batch_id:08d}" in self._files()
+
     def content(self) -> DataFrame:
         """The elements of all acknowledged batches."""
         acked = [int(n.removeprefix("_ACK_")) for n in self._files() if n.startswith("_ACK_")]
         if not acked:
-            return self.spark.createDataFrame([], ELEMENTS)
-        return self.spark.read.schema(ELEMENTS).parquet(*[f"{self.root}/batch={n}" for n in sorted(acked)])
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/batch={n}" for n in sorted(acked)])
 
 
 def acked_delivery(spark: SparkSession, ticks: DataFrame, state: str) -> DataFrame:
