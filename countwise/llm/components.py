@@ -45,3 +45,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = stored(_toward_minimum(_toward_minimum(links, True), False), "components")
     roots = links.select(F.col("low").alias("node")).distinct().withColumn("component", F.col("node"))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(roots)
+
+
+def smallest_in_component(nodes: DataFrame, members: DataFrame, value: str, result: str, ways: int = 16) -> DataFrame:
+    """``nodes`` with ``component`` and, as ``result``, the smallest ``value`` of all nodes of the component.
+
+    ``members`` are those of :func:`connected_components`; a ``node`` that isn't among them is
+    a component of its own and needs no look at others. A component may hold a large part of
+    all nodes, so its smallest value is found from partial minima and handed out in ``ways`` parts.
+    """
+    placed = nodes.join(members.withColumn("linked", F.lit(True)), "node", "left").withColumns(
+        {"component": F.coalesce("component", "node"), "way": F.pmod(F.hash("node"), F.lit(ways))})
+    smallest = (placed.filter("linked").groupBy("component").agg(F.min(value).alias("smallest"))
+                .withColumn("way", F.explode(F.sequence(F.lit(0), F.lit(ways - 1)))))
+    return placed.join(smallest, ["component", "way"], "left").select(
+        *nodes.columns, "component", F.coalesce("smallest", value).alias(result))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from countwise.llm.buckets import compare_in_buckets
-from countwise.llm.components import connected_components
+from countwise.llm.components import connected_components, smallest_in_component
 from countwise.llm.storage import stored
 from countwise.llm.words import as_bytes
 
@@ -163,12 +163,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4,
                     [pa.array(keys[at: at + 256].ravel().view(np.int64)),
                      pa.array(np.repeat(signed[at: at + 256], len(flips)))], names=["bucket", "print"])
 
-    emitted = nodes.select("print").mapInArrow(variants, "bucket bigint, print bigint")
+    # Fingerprints are small but have many variants, so they are dealt to all tasks again.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    emitted = nodes.select("print").repartition(tasks).mapInArrow(variants, "bucket bigint, print bigint")
     links = compare_in_buckets(emitted, _linker(distance), _LINKS)
-    members = connected_components(links).withColumnRenamed("node", "print")
-    nodes = nodes.join(members, "print", "left").withColumn("component", F.coalesce("component", "print"))
-    firsts = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    nodes = nodes.join(firsts, "component").select("print", "component_id", F.col("component").alias("root"))
+    nodes = smallest_in_component(nodes.withColumnRenamed("print", "node"), connected_components(links), "first_id",
+                                  "component_id").select(F.col("node").alias("print"), "component_id",
+                                                         F.col("component").alias("root"))
     return rows.join(nodes, "print").select("doc_id", "print", "component_id", "root", *carried)
 
 
