@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.llm.buckets import compare_in_buckets
-from countwise.llm.components import connected_components
+from countwise.llm.components import connected_components, smallest_in_component
 from countwise.llm.storage import stored
 
 _FOUND = pa.schema([("member", pa.int64()), ("links", pa.int64()), ("root", pa.int64())])
@@ -152,11 +152,9 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9, recall:
     found = stored(reduce(DataFrame.union, parts or [nothing]), "vector_links")
     links = found.groupBy("member").agg(F.sum("links").alias("links")).withColumnRenamed("member", "node")
     members = connected_components(found.select("member", "root"))
-    nodes = (nodes.select("node", "copies", "first_id").join(links, "node", "left").join(members, "node", "left")
-             .withColumn("component", F.coalesce("component", "node")))
-    firsts = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    nodes = nodes.join(firsts, "component").select(
-        "node", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    nodes = smallest_in_component(nodes.select("node", "copies", "first_id").join(links, "node", "left"), members,
+                                  "first_id", "component_id")
+    nodes = nodes.select("node", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return rows.select("vec_id", "node").join(nodes, "node", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"))
