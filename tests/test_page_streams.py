@@ -38,11 +38,9 @@ def test_pages_match_a_pager_kept_by_hand(spark, name):
 
 def test_failed_batches_restarts_and_copies_change_nothing(spark, monkeypatch):
     folder, source = data_dir("sf0.01"), run_dir(spark, "pages_source")
-    events = read_table(spark, folder, "pager_events").repartitionByRange(8, "event_id").sortWithinPartitions("event_id")
-    cuts = [-1, 150, 151, 900, 1 << 60]
-    rank = {e: i for i, e in enumerate(sorted({r.event_id for r in events.select("event_id").collect()}))}
-    ids = sorted(rank)
-    edges = [ids[min(c, len(ids) - 1)] if c >= 0 else -1 for c in cuts]
+    events = read_table(spark, folder, "pager_events")
+    ids = sorted({r.event_id for r in events.select("event_id").collect()})
+    edges = [-1, ids[150], ids[151], ids[900], ids[-1]]
     state, roster = run_dir(spark, "pages_state"), read_table(spark, folder, "on_call")
 
     def land(n, low, high):
