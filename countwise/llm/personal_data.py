@@ -5,8 +5,8 @@ right without a second try, so a card number after a stray digit, or an address
 with ``(at)``, escapes them. Generators therefore propose every span that might be meant,
 overlapping ones too. Gradient-boosted trees learn from the proposals that the rules
 decide, true ones and parts or misfits, and judge the others by format and context. A
-proposal counts from the probability at which documents kept back from learning were
-right often enough.
+proposal counts from the probability at which those of documents kept back from learning
+were right often enough; each half of the documents is kept back once.
 
 Texts are read once: proposals are stored as narrow rows, and fitting and judging use those.
 """
@@ -17,14 +17,13 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.llm.storage import stored
-from countwise.operators.basic import first_per_group
 
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -39,6 +38,7 @@ _NUMBERS = re.compile(r"[0-9]+(?:[ ()./-]{1,3}[0-9]+)*")
 _AT = re.compile(r"@|[(\[] ?at ?[)\]]", re.IGNORECASE)
 _LOOSE_HOST = re.compile(r" ?([A-Za-z0-9-]+(?:(?:\.| ?[(\[] ?dot ?[)\]] ?)[A-Za-z0-9-]+)*)", re.IGNORECASE)
 _LOCAL_PART = 64  # the longest that mail allows
+_STEPS = 10_000  # of chances between 0 and 1
 
 _SPAN = "struct<start: int, kind: int, end: int>"
 _PROPOSAL = "struct<start: int, kind: int, end: int, label: int, features: array<double>>"
@@ -143,34 +143,58 @@ def proposals(text: str, strict: list[tuple[int, int, int]]) -> list[dict]:
     return out
 
 
-def _judged(decided: DataFrame, others: DataFrame, rows: int, precision: float) -> DataFrame:
-    """Of the spans in ``others``, those that a model of the ``decided`` ones takes for true, with ``chance``."""
-    order = F.xxhash64("row", "start", "end")
-    sample = stored(first_per_group(decided, ["kind", "label"], [order, F.col("row"), F.col("start")], rows)
-                    .withColumn("features", array_to_vector("features"))
-                    .withColumn("kept_back", F.pmod(F.xxhash64("row"), F.lit(3)) == 0), "personal_data_sample")
-    sizes = {tuple(r)[:2]: r[2] for r in sample.groupBy("kept_back", "label").count().collect()}
-    nothing = others.withColumn("chance", F.lit(0.0)).limit(0)
-    if len(sizes) < 4:
-        return nothing
-    model = GBTClassifier(maxIter=12, maxDepth=4, seed=1, featureSubsetStrategy="all").fit(sample.filter("not kept_back"))
-    chance = vector_to_array("probability")[1]
-    tested = stored(model.transform(sample.filter("kept_back")).select(
-        "kind", F.col("label").cast("double").alias("label"), chance.alias("chance")), "personal_data_tested")
-    limits = []
+def _chances(model: GBTClassificationModel, spans: DataFrame) -> DataFrame:
+    """``spans`` with the model's ``chance`` that each is true, in steps that few enough limits tell apart."""
+    chance = F.floor(vector_to_array("probability")[1] * _STEPS) / _STEPS
+    return model.transform(spans.withColumn("features", array_to_vector("features"))).withColumn("chance", chance)
+
+
+def decided_examples(decided: DataFrame) -> DataFrame:
+    """``(half, kind, label, features, n)``: all of the ``decided`` spans, equal ones of a half as one row that counts ``n``.
+
+    All spans of a text are in the same half.
+    """
+    half = F.pmod(F.xxhash64("row"), F.lit(2)).cast("int").alias("half")
+    keys = ["half", "kind", "label", "features"]
+    return (decided.select(half, *keys[1:]).groupBy(*keys).agg(F.count("*").cast("double").alias("n"))
+            .sortWithinPartitions(*keys))  # the same order in each run
+
+
+def _limits(tested: DataFrame, precision: float) -> list[tuple[int, float]]:
+    """For each kind that reaches ``precision``, the least chance from which it does."""
+    found = []
     for kind in range(len(KINDS)):
         own = tested.filter(F.col("kind") == kind)
-        if own.filter("label = 1").isEmpty():
+        if own.filter("label > 0").isEmpty():
             continue
-        calibrated = IsotonicRegression(featuresCol="chance").fit(own)
+        calibrated = IsotonicRegression(featuresCol="chance", weightCol="n").fit(own)
         surely = [b for b, p in zip(calibrated.boundaries, calibrated.predictions) if p >= precision]
         if surely:
-            limits.append((kind, float(min(surely))))
+            found.append((kind, float(min(surely))))
+    return found
+
+
+def _judged(decided: DataFrame, others: DataFrame, precision: float) -> DataFrame:
+    """Of the spans in ``others``, those that a model of all ``decided`` ones takes for true, with ``chance``."""
+    examples = stored(decided_examples(decided), "personal_data_examples")
+    nothing = others.withColumn("chance", F.lit(0.0)).limit(0)
+    if examples.select("half", "label").distinct().count() < 4:
+        return nothing
+
+    def fit(rows: DataFrame) -> GBTClassificationModel:
+        return GBTClassifier(maxIter=12, maxDepth=4, seed=1, featureSubsetStrategy="all", weightCol="n").fit(
+            rows.withColumn("features", array_to_vector("features")))
+
+    # Each half is judged by what the other half teaches, so every example counts for the limits too.
+    tested = [_chances(fit(examples.filter(F.col("half") != half)), examples.filter(F.col("half") == half))
+              for half in (0, 1)]
+    shares = tested[0].union(tested[1]).groupBy("kind", "chance").agg(
+        (F.sum(F.col("label") * F.col("n")) / F.sum("n")).alias("label"), F.sum("n").alias("n"))
+    limits = _limits(stored(shares, "personal_data_tested"), precision)
     if not limits:
         return nothing
     least = F.create_map(*[F.lit(x) for pair in limits for x in pair])
-    scored = model.transform(others.withColumn("features", array_to_vector("features"))).withColumn("chance", chance)
-    return scored.filter(F.col("chance") >= least[F.col("kind")])
+    return _chances(fit(examples), others).filter(F.col("chance") >= least[F.col("kind")])
 
 
 def _without_overlaps(spans: Column) -> Column:
@@ -181,15 +205,15 @@ def _without_overlaps(spans: Column) -> Column:
     return F.aggregate(spans, F.array().cast(f"array<{_SPAN}>"), add)
 
 
-def find_personal_data(docs: DataFrame, rows: int = 5000, precision: float = 0.95) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.95) -> DataFrame:
     """``(doc_id, strict, added)`` of every row of ``docs`` (``doc_id``, ``text``).
 
     Both are arrays of ``(start, kind, end)``, in code points with the end left out; ``kind``
     is a position in :data:`KINDS`. ``strict`` has what the rules accept, each kind without
     overlaps, and ``added`` what the model finds besides, apart from those and each other. The
-    model learns from at most ``rows`` proposals of each kind and label, two thirds of them, and
-    takes as many spans as keep ``precision`` on the rest; where the texts give it no examples,
-    nothing is added. Null and empty texts have no spans; repeated rows are judged alike.
+    model learns from every proposal that the rules decide, and takes as many spans as keep
+    ``precision`` where each half of these is judged by what the other half teaches; where the
+    texts give it no examples, nothing is added. Null and empty texts have no spans; repeated rows are judged alike.
     """
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,7 +228,7 @@ def find_personal_data(docs: DataFrame, rows: int = 5000, precision: float = 0.9
     found = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
         propose, f"row long, doc_id long, strict array<{_SPAN}>, proposals array<{_PROPOSAL}>"), "proposals")
     every = found.select("row", F.inline("proposals"))
-    judged = _judged(every.filter("label is not null"), every.filter("label is null"), rows, precision)
+    judged = _judged(every.filter("label is not null"), every.filter("label is null"), precision)
     likeliest = F.sort_array(F.collect_list(F.struct(
         (-F.col("chance")).alias("order"), (F.col("start") - F.col("end")).alias("length"), "start", "kind", "end")))
     added = judged.groupBy("row").agg(likeliest.alias("spans")).select("row", F.array_sort(_without_overlaps(

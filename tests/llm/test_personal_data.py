@@ -5,6 +5,7 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from countwise.llm import personal_data as personal
 
@@ -67,6 +68,14 @@ def test_model_adds_what_the_rules_miss(spark):
     assert sum(map(len, added.values())) <= 22
 
 
+def test_every_decided_span_is_an_example(spark):
+    rows = [(i, 2, i % 2, [float(i % 3), 1.0]) for i in range(30_000)]
+    got = personal.decided_examples(spark.createDataFrame(rows, "row long, kind int, label int, features array<double>"))
+    counts = {(r.label, *r.features): r.n for r in got.groupBy("label", "features").agg(F.sum("n").alias("n")).collect()}
+    assert counts == {(label, float(x), 1.0): 5000 for label in (0, 1) for x in range(3)}
+    assert got.count() == 12
+
+
 def test_without_examples(spark):
     frame = spark.createDataFrame([(1, "me@example.org"), (2, None)], "doc_id long, text string")
     got = {r.doc_id: r for r in personal.find_personal_data(frame).collect()}
