@@ -33,9 +33,19 @@ class SortedTable:
         """Store ``rows`` in place of what an earlier run of the same job left."""
         (rows.select(self.schema.names).repartitionByRange(*self._order).sortWithinPartitions(*self._order)
          .write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(self._rows))
-        (self.read().groupBy(F.col("_metadata.file_path").alias("file"))
-         .agg(F.min(self.key).alias("first"), F.max(self.key).alias("last"))
-         .write.mode("overwrite").parquet(self._files))
+        self._ends().write.mode("overwrite").parquet(self._files)
+
+    def _ends(self) -> DataFrame:
+        """``(file, first, last)``: the least and greatest value in each file that has any.
+
+        Files are sorted, so these stand in its first and last row with a value. Only the
+        places of rows are aggregated: to aggregate the values, Spark would sort all rows again.
+        """
+        rows = self.read().filter(F.col(self.key).isNotNull()).select(
+            F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"), self.key)
+        places = rows.groupBy("file").agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+        ends = rows.join(F.broadcast(places), "file").filter(F.col("at").isin(F.col("first_at"), F.col("last_at")))
+        return ends.groupBy("file").agg(F.min(self.key).alias("first"), F.max(self.key).alias("last"))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._rows)

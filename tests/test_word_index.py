@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir, rows
 from countwise.operators.sorted_table import SortedTable
+from countwise.plans import word_index as word_index_module
 from countwise.plans.text_jobs import word_frequencies
 from countwise.plans.word_index import WORD_INDEX, stored_index, word_index
 from countwise.session import run_dir
@@ -41,6 +42,23 @@ def test_lines_of_several_blocks_copies_and_odd_texts(spark):
                          ("b\tc", 2, 0, [3], 1)]
 
 
+def test_a_longer_corpus_is_dealt_to_more_tasks(spark, monkeypatch):
+    lines = spark.createDataFrame([(i, 0, f"a b c{i}", None) for i in range(400)], TEXT_LINES)
+    monkeypatch.setattr(word_index_module, "TASK_BYTES", 50)
+    found = word_index(lines)
+    assert found.select(F.spark_partition_id()).distinct().count() > 40
+    assert found.count() == 1200
+
+
+def test_the_first_and_last_value_of_each_file(spark):
+    table = SortedTable(spark, run_dir(spark, "ends_test"), WORD_INDEX, "word", ["file_id"])
+    table.write(spark.createDataFrame([(w, i, 0, [1], 1) for i in range(50) for w in (None, "b", "a", "é", "")], WORD_INDEX),
+                rows_per_file=20)
+    plain = table.read().groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.min("word").alias("first"), F.max("word").alias("last")).filter("first is not null")
+    assert rows(table._ends()) == rows(plain) and plain.count() > 5
+
+
 def test_an_empty_table_and_null_keys(spark):
     empty = SortedTable(spark, run_dir(spark, "sorted_test"), WORD_INDEX, "word")
     empty.write(spark.createDataFrame([], WORD_INDEX))
