@@ -29,8 +29,18 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _class_size(text: Column, characters: str) -> Column:
-    return (F.length(text) - F.length(F.regexp_replace(text, f"[{characters}]+", ""))).cast("long")
+def class_sizes(text: Column) -> Column:
+    """How many characters of each of ``CHARACTER_CLASSES`` a text has.
+
+    The classes share no character, so each is looked for only in what those before it leave.
+    """
+    def sizes(rest: Column, classes: list[str], lengths: list[Column]) -> Column:
+        lengths = [*lengths, F.length(rest)]
+        if not classes:
+            return F.array(*[(a - b).cast("long") for a, b in zip(lengths, lengths[1:])])
+        return _let(F.regexp_replace(rest, f"[{classes[0]}]+", ""), lambda left: sizes(left, classes[1:], lengths))
+
+    return sizes(text, CHARACTER_CLASSES, [])
 
 
 def repeated_lines(text: Column) -> Column:
@@ -119,7 +129,6 @@ def quality_verdicts(docs: DataFrame, common_count: int = 24, most_character_dis
              .withColumn("words", text_words(F.col("text")))
              .withColumn("text", F.coalesce("text", F.lit(""))))
     text, words = F.col("text"), F.col("words")
-    classes = F.array(*[_class_size(text, c) for c in CHARACTER_CLASSES])
     measured = texts.select(
         "doc_id", "language",
         F.size(words).cast("long").alias("n_words"),
@@ -127,7 +136,7 @@ def quality_verdicts(docs: DataFrame, common_count: int = 24, most_character_dis
         repeated_lines(text).alias("n_dup_lines"),
         repeated_phrase_words(words).alias("n_repeat_words"),
         F.length(text).cast("long").alias("n_chars"),
-        classes.alias("classes"),
+        class_sizes(text).alias("classes"),
         F.when(F.col("common").isNotNull(), _usage(words, F.col("common"))).alias("usage"))
     measured = stored(measured.withColumn("n_symbols", F.col("classes")[len(CHARACTER_CLASSES) - 1])
                       .withColumn("classes", F.concat("classes", F.array(

@@ -107,6 +107,12 @@ def test_quality_counts(docs, empty):
     assert quality_rules.quality_verdicts(empty).count() == 0
 
 
+def test_class_sizes(docs):
+    classes = [re.compile(f"[{c}]") for c in quality_rules.CHARACTER_CLASSES]
+    got = docs.filter("text is not null").select("text", quality_rules.class_sizes(F.col("text")).alias("sizes")).collect()
+    assert [r.sizes for r in got] == [[len(c.findall(r.text)) for c in classes] for r in got]
+
+
 def test_every_language_has_its_own_reference(spark):
     # Made-up languages of a few words each, and one text of each in the words of the next.
     rng = random.Random(8)
