@@ -18,11 +18,11 @@ def plain_lines(data):
     return found
 
 
-@pytest.fixture
-def small_splits(spark):
+@pytest.fixture(params=["1", "200"], ids=["all files may be cut", "files up to 200 bytes stay whole"])
+def small_splits(spark, request):
     names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
     before = [spark.conf.get(n) for n in names]
-    for name, value in zip(names, ("211", "1")):
+    for name, value in zip(names, ("211", request.param)):
         spark.conf.set(name, value)
     yield
     for name, value in zip(names, before):
@@ -34,7 +34,8 @@ def test_lines_of_files_cut_anywhere(spark, small_splits):
     parts = ["a", "é", "漢字", " ", "\t", "word", "\r\n", "\r\n", "\n", "\r", "\r\n\r\n", "\r\r\n", "　", "x" * 40]
     files = {f"f{i}.txt": "".join(rng.choices(parts, k=rng.choice([3, 80, 900]))).encode() for i in range(25)}
     files |= {"empty.txt": b"", "one.txt": b"\n", "mark.txt": "﻿first\r\n\r\nsecond".encode() + b"\r\nx" * 200,
-              "only.txt": "﻿".encode() + b"\n", "end.txt": b"a\r\n" * 300, "last.txt": b"\n" * 250 + b"z"}
+              "only.txt": "﻿".encode() + b"\n", "end.txt": b"a\r\n" * 300, "last.txt": b"\n" * 250 + b"z",
+              "short.txt": "\ufefffirst\r\n\r\nsecond\rthird\r\n".encode()}
     folder = run_dir(spark, "large_files")
     jvm = spark.sparkContext._jvm
     store = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
